@@ -8,6 +8,7 @@ on ``spark.checkpoint.dir`` naming shared storage for stream checkpoints.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -51,6 +52,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # In local mode the driver is the only executor, so a folder on this
+        # machine is shared storage.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="clipstream-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "
