@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clipstream.session import checkpoint_root
+
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank: str = "rank") -> DataFrame:
     """The first ``k`` rows under ``order`` with a 1-based ``rank``.
@@ -49,14 +51,24 @@ def global_row_number(
     inside its partition comes from ``monotonically_increasing_id`` (whose
     low 33 bits count rows within a partition), and each partition's offset
     from a per-partition count, which has one row per partition and is
-    therefore safe to broadcast.  ``order`` must be total (no ties) so that a
-    recomputed partition numbers its rows the same way.
+    therefore safe to broadcast.
+
+    Range boundaries come from sampling, which depends on row order after a
+    shuffle; so the numbered rows are checkpointed once (to the session's
+    checkpoint folder) and both the counts and the final numbering read that
+    one copy.  ``order`` must be total (no ties).
     """
-    n = num_partitions or df.sparkSession.sparkContext.defaultParallelism
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = num_partitions or spark.sparkContext.defaultParallelism
     ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    pos = ordered.withColumns(
-        {"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
-    ).withColumn("_local", F.col("_id") - F.shiftleft(F.col("_part").cast("long"), 33))
+    pos = (
+        ordered.withColumns(
+            {"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+        )
+        .withColumn("_local", F.col("_id") - F.shiftleft(F.col("_part").cast("long"), 33))
+        .checkpoint(eager=True)
+    )
     counts = pos.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     offsets = counts.select(
         "_part",
