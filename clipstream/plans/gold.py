@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipstream.config import DEFAULT_AS_OF, Layout
+from clipstream.operators import embedding as E
 from clipstream.operators import keywords as K
 from clipstream.operators import ranking, scoring
 from clipstream.plans import silver
@@ -97,6 +98,11 @@ def keyword_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.keyword_candidates(_valid(spark, data_dir), _stop_words(spark, data_dir))
 
 
+def embedding_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid title's three keywords by embedding similarity (hashed n-gram encoder)."""
+    return E.embedding_keywords(_valid(spark, data_dir), _stop_words(spark, data_dir))
+
+
 def keyword_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.tfidf_keywords(_valid(spark, data_dir), _stop_words(spark, data_dir))
 

@@ -92,3 +92,22 @@ def test_rank_keywords_numbers_without_gaps(spark):
     got = [(r.rank, r.keyword) for r in K.rank_keywords(metrics).collect()]
     expected = sorted(rows, key=lambda r: (-r[1], r[0]))
     assert sorted(got) == [(i + 1, r[0]) for i, r in enumerate(expected)]
+
+
+def test_embedding_keywords_match_numpy(spark):
+    from clipstream.operators.embedding import HashedNgramEncoder, embedding_keywords
+
+    titles = ["fast pasta recipe pasta", "quick soup", "", "日本語 #tag c++ don't"]
+    videos = _videos(spark, titles).repartition(3)
+    got = {tuple(r) for r in embedding_keywords(videos, _stops(spark, ["the"])).collect()}
+    enc = HashedNgramEncoder()
+    expected = set()
+    for i, t in enumerate(titles):
+        words = sorted(set(WORD.findall(t)))
+        if not words:
+            continue
+        tv = enc.encode([t])[0]
+        scored = [(w, round(float(tv @ enc.encode([w])[0]), 6)) for w in words]
+        ranked = sorted(scored, key=lambda kv: (-kv[1], kv[0]))[:3]
+        expected |= {(f"v{i}", w, r + 1, s) for r, (w, s) in enumerate(ranked)}
+    assert {(a, b, c, round(d, 6)) for a, b, c, d in got} == expected
