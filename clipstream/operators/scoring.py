@@ -71,3 +71,13 @@ def bucket_counts(trending: DataFrame, big_views: int = 2_147_483_647) -> DataFr
         F.count_if(F.col("trend_score").isNull()).alias("null_scores"),
         F.count_if(F.col("views") > F.lit(big_views)).alias("big_views"),
     )
+
+
+def group_summary(trending: DataFrame, group: str) -> DataFrame:
+    """Per group: videos, mean views, mean non-NULL engagement and trend score."""
+    return trending.groupBy(group).agg(
+        F.count(F.lit(1)).alias("videos"),
+        F.avg(F.col("views").cast("double")).alias("avg_views"),
+        F.avg("engagement_rate").alias("avg_engagement"),
+        F.avg("trend_score").alias("avg_trend_score"),
+    )

@@ -88,6 +88,21 @@ def top_per_niche(spark: SparkSession, data_dir: str) -> DataFrame:
     return top.select("niche", F.col("rank").cast("int"), "video_id", "title", "views")
 
 
+def niche_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per niche: videos, mean views, mean engagement and mean trend score."""
+    return scoring.group_summary(trending_rows(spark, data_dir), "niche")
+
+
+def keyword_trend_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per keyword: videos carrying it and their mean trend score (viral keywords)."""
+    joined = keyword_rows(spark, data_dir).select("video_id", "keyword").join(
+        trending_rows(spark, data_dir).select("video_id", "trend_score"), "video_id"
+    )
+    return joined.groupBy("keyword").agg(
+        F.count(F.lit(1)).alias("videos"), F.avg("trend_score").alias("avg_trend_score")
+    )
+
+
 def trending_with_row_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trend rows with a unique 64-bit row id."""
     return scoring.with_row_id(trending_rows(spark, data_dir))

@@ -30,6 +30,8 @@ JOBS = {
     "keyword_ranking": gold.keyword_ranking,
     "hashtags": gold.hashtags,
     "keyword_frequency": gold.keyword_frequency,
+    "niche_summary": gold.niche_summary,
+    "keyword_trend_scores": gold.keyword_trend_scores,
     "search_hits": feed.search_hits,
     "flatten_details": feed.flatten_details,
     "details_for_hits": feed.details_for_hits,
