@@ -9,6 +9,7 @@ from clipstream.config import DEFAULT_AS_OF
 from clipstream.functions.text import clean_channel, clean_title
 from clipstream.functions.times import parse_utc_timestamp, utc_date
 from clipstream.operators import clean, quality
+from clipstream.operators.distinct import approx_distinct_counts
 from clipstream.operators.clean import stamp_processed
 from clipstream.schemas import SILVER_COLUMNS
 from clipstream.sources.tables import load_table
@@ -79,12 +80,13 @@ def audit_bronze_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_videos(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct videos per niche and UTC ingestion day (HyperLogLog++).
+    """Estimated distinct videos per niche and UTC ingestion day.
 
-    The sketch merges map-side, so the cost per group is fixed however many
-    snapshots a niche or day holds.
+    HyperLogLog++ sketches merge map-side, so the cost per group is fixed
+    however many snapshots a niche or day holds; groups with small estimates
+    are recounted exactly, where a single hash collision would matter.
     """
-    rows = clean_rows(bronze(spark, data_dir))
-    return rows.groupBy("niche", utc_date("ingestion_time").alias("day")).agg(
-        F.approx_count_distinct("video_id", rsd).cast("double").alias("approx_videos")
+    rows = clean_rows(bronze(spark, data_dir)).select(
+        "niche", utc_date("ingestion_time").alias("day"), "video_id"
     )
+    return approx_distinct_counts(rows, ["niche", "day"], "video_id", rsd, name="approx_videos")

@@ -16,6 +16,7 @@ from clipstream.sources.tables import append_rows, ensure_database, register_tab
 
 VALID = "valid_silver_videos"
 QUARANTINE = "quarantine_videos"
+EXPECTATIONS = "silver_expectations"
 
 
 def append_quarantine(
@@ -53,14 +54,15 @@ def validate_silver_rows(
     """Label silver rows, overwrite the valid table, append new rejections.
 
     Returns ``labelled`` (silver plus ``validation_error``), ``report`` (the
-    five expectations; a failed one does not stop the job), ``valid`` (the
+    stored five expectations; a failed one does not stop the job), ``valid`` (the
     stored valid table) and ``quarantine`` (the stored quarantine table).
     """
     silver = silver.select(*SILVER_COLUMNS)
     labelled = quality.label_errors(silver)
-    report = quality.expectation_report(silver)
     if layout.database:
         ensure_database(spark, layout.database, layout.database_location)
+    # The report is five rows; storing it keeps each run's results queryable.
+    report = overwrite_and_read(spark, quality.expectation_report(silver), layout, EXPECTATIONS)
     valid = overwrite_and_read(spark, quality.valid_rows(labelled), layout, VALID)
     quarantine = append_quarantine(spark, quality.rejected_rows(labelled), layout, as_of)
     return {"labelled": labelled, "report": report, "valid": valid, "quarantine": quarantine}

@@ -111,3 +111,16 @@ def test_embedding_keywords_match_numpy(spark):
         ranked = sorted(scored, key=lambda kv: (-kv[1], kv[0]))[:3]
         expected |= {(f"v{i}", w, r + 1, s) for r, (w, s) in enumerate(ranked)}
     assert {(a, b, c, round(d, 6)) for a, b, c, d in got} == expected
+
+
+def test_gold_refresh_on_empty_input_writes_empty_tables(spark, tmp_path):
+    from clipstream.config import Layout
+    from clipstream.plans.gold import refresh_gold
+    from clipstream.schemas import HASHTAG_SCHEMA, KEYWORD_METRICS_SCHEMA, TRENDING_SCHEMA
+
+    layout = Layout(str(tmp_path / "lake"), database=None)
+    tables = refresh_gold(spark, _videos(spark, []), _stops(spark, ["a"]), layout, T0)
+    for name, schema in [("gold_trending_videos", TRENDING_SCHEMA), ("gold_keywords", KEYWORD_METRICS_SCHEMA), ("gold_hashtags", HASHTAG_SCHEMA)]:
+        stored = spark.read.parquet(layout.path(name))
+        assert stored.count() == 0
+        assert stored.columns == schema.fieldNames()

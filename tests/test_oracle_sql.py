@@ -51,3 +51,18 @@ def test_job_matches_reference_sql(spark, data_root, scale, name):
     expected = duck_rows(duck(data_dir), oracle.query_sql(name))
     df = JOBS[name](spark, data_dir)
     assert_same_rows(spark_rows(df), expected)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approx_distinct_within_five_percent(spark, data_root, scale):
+    data_dir = scale_dir(data_root, scale)
+    exact = duck(data_dir).execute(
+        "SELECT niche, CAST(ingestion_time AS DATE) AS day, count(DISTINCT video_id) FROM ("
+        + oracle.query_sql("clean_snapshots")
+        + ") GROUP BY ALL"
+    ).fetchall()
+    exact = {(n, d): c for n, d, c in exact}
+    got = {(r.niche, r.day): r.approx_videos for r in silver.approx_distinct_videos(spark, data_dir).collect()}
+    assert set(got) == set(exact)
+    for key, count in exact.items():
+        assert abs(got[key] - count) <= 0.05 * count, (key, got[key], count)
