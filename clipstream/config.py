@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-# The reference instant the shipped datasets are scored at.
+# The instant the shipped datasets are scored at.
 DEFAULT_AS_OF = "2026-12-01 00:00:00"
 
 # Dedup watermark: column and delay.  None turns the watermark off.
@@ -51,7 +51,7 @@ class Layout:
 
 @dataclass(frozen=True)
 class RefreshConfig:
-    """One scheduled refresh: layout, reference instant and stream settings."""
+    """One scheduled refresh: layout, scoring instant and stream settings."""
 
     layout: Layout
     as_of: str | dt.datetime = DEFAULT_AS_OF

@@ -19,7 +19,7 @@ def score_trends(
     """Append the six metric columns to valid silver rows.
 
     ``as_of`` is fixed per run so every table written in one run agrees; the
-    reference instant is a parameter rather than the wall clock.  Weights are
+    scoring instant is a parameter rather than the wall clock.  Weights are
     (velocity, engagement, log views); no normalisation is applied.
     """
     scored = df.withColumns(

@@ -40,7 +40,7 @@ def valid_videos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trend_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every valid video scored at the reference instant; stored as the trend table."""
+    """Every valid video scored at the default scoring instant; stored as the trend table."""
     layout = fresh_layout(spark, "trend_scores")
     return overwrite_and_read(spark, trending_rows(spark, data_dir), layout, "gold_trending_videos")
 
