@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clipstream.session import checkpoint_root
 from clipstream.sources.small import broadcast_if_small
 
 # Below this estimate a group is counted exactly: there one hash collision is
@@ -33,13 +34,20 @@ def approx_distinct_counts(
     """Per group (NULL is a group of its own), the number of distinct non-NULL ``key``.
 
     Every group gets a HyperLogLog++ sketch (merged map-side, fixed size per
-    group).  Groups whose estimate is below ``exact_below`` are recounted
+    group, so a group holding most rows costs no more than any other).  Groups whose estimate is below ``exact_below`` are recounted
     exactly from their own rows (a semi join on the small groups, then
     distinct keys per group), so small counts carry no collision error; large
     groups keep the sketch estimate, whose relative standard error is ``rsd``.
     """
     groups = list(groups)
-    sketch = rows.groupBy(*groups).agg(F.approx_count_distinct(key, rsd).alias("_est"))
+    checkpoint_root(rows.sparkSession)
+    # One row per group; checkpointed so the sketches are built once for both
+    # the choice of small groups and the final answer.
+    sketch = (
+        rows.groupBy(*groups)
+        .agg(F.approx_count_distinct(key, rsd).alias("_est"))
+        .checkpoint(eager=True)
+    )
     small = sketch.filter(F.col("_est") < exact_below).select(*groups)
     small_side = broadcast_if_small(small)
     small_rows = rows.join(small_side, _same_group(rows, small_side, groups), "left_semi")
