@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clipstream.functions.text import title_words
-from clipstream.operators.ranking import global_row_number
+from clipstream.operators.ranking import global_row_number, top_k
 from clipstream.sources.small import broadcast_if_small
 
 TOP_N = 3
@@ -87,15 +87,34 @@ def tfidf_keywords(
     return top_keywords(tfidf_scores(videos, stop_words, text), top_n)
 
 
+def extract_keywords(
+    videos: DataFrame,
+    stop_words: DataFrame | None,
+    scorer=None,
+    top_n: int = TOP_N,
+    text: str = "title",
+) -> DataFrame:
+    """``(video_id, keyword)`` rows: each title's ``top_n`` keywords under ``scorer``.
+
+    ``scorer(videos, stop_words, text)`` returns ``(video_id, keyword, score)``
+    for every candidate; TF-IDF is the default.  Scores are dropped.
+    """
+    scored = (scorer or tfidf_scores)(videos, stop_words, text)
+    return top_keywords(scored, top_n).select("video_id", "keyword")
+
+
+def join_keywords(keywords: DataFrame, trending: DataFrame) -> DataFrame:
+    """Keyword rows joined to their video's trend row (inner: no keyword, no row)."""
+    return keywords.select("video_id", "keyword").join(trending, "video_id")
+
+
 def keyword_metrics(keywords: DataFrame, trending: DataFrame) -> DataFrame:
     """Per keyword: mean views and mean engagement (a mean of ratios).
 
     Inner join on video_id, so videos without keywords drop out.  ``avg``
     skips NULL engagement rates and is NULL when a keyword has none.
     """
-    joined = keywords.select("video_id", "keyword").join(
-        trending.select("video_id", "views", "engagement_rate"), "video_id"
-    )
+    joined = join_keywords(keywords, trending.select("video_id", "views", "engagement_rate"))
     return joined.groupBy("keyword").agg(
         F.avg(F.col("views").cast("double")).alias("avg_views"),
         F.avg("engagement_rate").alias("avg_engagement"),
@@ -106,9 +125,16 @@ def keyword_order() -> list[Column]:
     return [F.desc("avg_views"), F.asc("keyword")]
 
 
-def rank_keywords(metrics: DataFrame) -> DataFrame:
-    """Number keywords by mean views, highest first, ties by keyword."""
-    ranked = global_row_number(metrics, keyword_order(), "rank")
+def rank_keywords(metrics: DataFrame, limit: int | None = None) -> DataFrame:
+    """Number keywords by mean views, highest first, ties by keyword.
+
+    With ``limit`` only the first ``limit`` keywords are kept (a top-k, which
+    needs no global numbering).
+    """
+    if limit is not None:
+        ranked = top_k(metrics, keyword_order(), limit, "rank")
+    else:
+        ranked = global_row_number(metrics, keyword_order(), "rank")
     return ranked.select("rank", "keyword", "avg_views", "avg_engagement")
 
 

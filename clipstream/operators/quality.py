@@ -153,8 +153,7 @@ def unseen_rejections(new_rows: DataFrame, stored: DataFrame) -> DataFrame:
     for c in ids:
         term = new_rows[c].eqNullSafe(known[c])
         cond = term if cond is None else cond & term
-    fresh = new_rows.join(known, cond, "left_anti")
-    return fresh.select(*QUARANTINE_SCHEMA.fieldNames())
+    return new_rows.join(known, cond, "left_anti").select(*QUARANTINE_SCHEMA.fieldNames())
 
 
 def conform(df: DataFrame, schema=QUARANTINE_SCHEMA) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clipstream.functions import metrics as M
+from clipstream.operators.ranking import top_k
 
 
 def score_trends(
@@ -81,3 +82,8 @@ def group_summary(trending: DataFrame, group: str) -> DataFrame:
         F.avg("engagement_rate").alias("avg_engagement"),
         F.avg("trend_score").alias("avg_trend_score"),
     )
+
+
+def top_videos(trending: DataFrame, by: str = "trend_score", k: int = 10) -> DataFrame:
+    """The ``k`` videos with the highest ``by`` (NULLs last, ties by video_id), ranked."""
+    return top_k(trending, [F.desc_nulls_last(by), F.asc("video_id")], k)

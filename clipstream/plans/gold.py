@@ -52,14 +52,13 @@ def trend_scores_two_term(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_trending_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest trend scores."""
-    top = ranking.top_k(trending_rows(spark, data_dir), _score_order(), 10)
+    top = scoring.top_videos(trending_rows(spark, data_dir), "trend_score", 10)
     return top.select("rank", "video_id", "title", "channel", "views", "likes", "trend_score")
 
 
 def top_engagement_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest engagement rates."""
-    order = [F.desc_nulls_last("engagement_rate"), F.asc("video_id")]
-    top = ranking.top_k(trending_rows(spark, data_dir), order, 10)
+    top = scoring.top_videos(trending_rows(spark, data_dir), "engagement_rate", 10)
     return top.select("rank", "video_id", "title", "channel", "views", "likes", "engagement_rate")
 
 

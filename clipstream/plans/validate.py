@@ -39,7 +39,7 @@ def append_quarantine(
     rows = rejected if as_of is None else rejected.withColumn("processed_time", instant(as_of))
     rows = quality.conform(rows, QUARANTINE_SCHEMA)
     stored = table_or_empty(spark, path, QUARANTINE_SCHEMA, layout.fmt)
-    append_rows(quality.unseen_rejections(rows, stored), path, layout.fmt)
+    append_rows(rows, path, layout.fmt, list(quality.QUARANTINE_IDENTITY), stored)
     if layout.database:
         spark.catalog.refreshTable(layout.name(QUARANTINE))
     return table_or_empty(spark, path, QUARANTINE_SCHEMA, layout.fmt)

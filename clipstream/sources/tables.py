@@ -62,8 +62,28 @@ def overwrite_table(
         writer.save(path)
 
 
-def append_rows(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT) -> None:
-    """Append rows to a table folder."""
+def append_rows(
+    df: DataFrame,
+    path: str,
+    fmt: str = DEFAULT_FORMAT,
+    dedup_keys: list[str] | None = None,
+    stored: DataFrame | None = None,
+) -> None:
+    """Append rows to a table folder.
+
+    With ``dedup_keys``, rows whose keys equal (NULLs counting as equal) those
+    of a row already in ``stored`` are skipped, so appending the same rows
+    again adds nothing.  The stored side is reduced to distinct keys first.
+    """
+    if dedup_keys:
+        if stored is None:
+            raise ValueError("dedup_keys needs the stored rows")
+        known = stored.select(*dedup_keys).distinct()
+        cond = None
+        for c in dedup_keys:
+            term = df[c].eqNullSafe(known[c])
+            cond = term if cond is None else cond & term
+        df = df.join(known, cond, "left_anti")
     df.write.format(fmt).mode("append").save(path)
 
 
