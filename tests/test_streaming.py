@@ -104,3 +104,30 @@ def test_feed_stream_joins_late_details_and_publishes_once(spark, tmp_path):
     publish_feed(spark, search_dir, details_dir, topic, layout)
     keys = sorted(r.key for r in spark.read.parquet(topic.path).collect())
     assert keys == [b"a", b"b"]
+
+
+def test_no_watermark_key_set_does_not_depend_on_batching(spark, tmp_path):
+    rows = [_event(f"k{i % 9}", f"{10 + i % 12:02d}:00:00") for i in range(60)]
+    landing = str(tmp_path / "landing")
+    for start in range(0, 60, 10):
+        spark.createDataFrame(rows[start:start + 10], EVENT_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    one = Layout(str(tmp_path / "one"), database=None)
+    many = Layout(str(tmp_path / "many"), database=None)
+    refine_silver(spark, landing, one, None)
+    progress = refine_silver(spark, landing, many, None, max_files_per_trigger=1)
+    assert len([p for p in progress if p["numInputRows"] > 0]) == 6
+    keys_one = sorted(r.video_id for r in spark.read.parquet(one.path(SILVER)).collect())
+    keys_many = sorted(r.video_id for r in spark.read.parquet(many.path(SILVER)).collect())
+    assert keys_one == keys_many == sorted({r[0] for r in rows})
+
+
+def test_feed_stream_with_join_window(spark, tmp_path):
+    layout = Layout(str(tmp_path / "lake"), database=None)
+    search_dir, details_dir = str(tmp_path / "search"), str(tmp_path / "details")
+    topic = FileTopic(str(tmp_path / "out"))
+    t = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    item = {"id": "a", "snippet": {"title": "a"}, "statistics": {"viewCount": "1"}}
+    spark.createDataFrame([(1, "n", t, _body([{"id": {"videoId": "a"}}]))], RESPONSE_SCHEMA).write.parquet(search_dir)
+    spark.createDataFrame([(1, "n", t + dt.timedelta(seconds=2), _body([item]))], RESPONSE_SCHEMA).write.parquet(details_dir)
+    publish_feed(spark, search_dir, details_dir, topic, layout, join_window="1 hour")
+    assert [r.key for r in spark.read.parquet(topic.path).collect()] == [b"a"]
