@@ -11,6 +11,9 @@ DEFAULT_AS_OF = "2026-12-01 00:00:00"
 # Dedup watermark: column and delay.  None turns the watermark off.
 DEFAULT_WATERMARK = ("published_at", "1 hour")
 
+# Salt buckets for the streaming silver dedup (see ``dedup_stream``).
+DEFAULT_SALT_BUCKETS = 8
+
 # Each table's name in the catalog and folder below the layout root.
 TABLES = (
     "bronze_videos",
@@ -56,5 +59,8 @@ class RefreshConfig:
     layout: Layout
     as_of: str | dt.datetime = DEFAULT_AS_OF
     watermark: tuple[str, str] | None = DEFAULT_WATERMARK
+    # Two-stage silver dedup: a popular video's rows spread over this many
+    # tasks before the per-video dedup.  None or 1 runs a single stage.
+    dedup_salt_buckets: int | None = DEFAULT_SALT_BUCKETS
     top_n_keywords: int = 3
     extra: dict = field(default_factory=dict)

@@ -36,7 +36,9 @@ def run_refresh(
     if layout.database:
         ensure_database(spark, layout.database, layout.database_location)
     bronze_progress = ingest_bronze(spark, topic, layout)
-    silver_progress = refine_silver(spark, layout.path(BRONZE), layout, config.watermark)
+    silver_progress = refine_silver(
+        spark, layout.path(BRONZE), layout, config.watermark, salt_buckets=config.dedup_salt_buckets
+    )
     silver = spark.read.format(layout.fmt).load(layout.path(SILVER))
     validated = validate_silver_rows(spark, silver, layout)
     gold = refresh_gold(

@@ -131,3 +131,22 @@ def test_feed_stream_with_join_window(spark, tmp_path):
     spark.createDataFrame([(1, "n", t + dt.timedelta(seconds=2), _body([item]))], RESPONSE_SCHEMA).write.parquet(details_dir)
     publish_feed(spark, search_dir, details_dir, topic, layout, join_window="1 hour")
     assert [r.key for r in spark.read.parquet(topic.path).collect()] == [b"a"]
+
+
+def test_salted_dedup_gives_the_same_runs(spark, tmp_path):
+    layout = Layout(str(tmp_path / "lake"), database=None)
+    landing = str(tmp_path / "landing")
+    seen, emitted, late = set(), [], []
+    for rows in RUNS:
+        # Extra copies of a hot key with differing rows, spread over salts.
+        hot = [("a", f"t{i}", "c", "2024-01-01T12:00:00Z", i, 1, "n", "2024-01-01 00:00:00") for i in range(40)]
+        spark.createDataFrame([_event(v, t) for v, t in rows] + hot, EVENT_SCHEMA).coalesce(2).write.mode(
+            "append"
+        ).parquet(landing)
+        progress = refine_silver(spark, landing, layout, ("published_at", "1 hour"), salt_buckets=4)
+        ids = [r.video_id for r in spark.read.parquet(layout.path(SILVER)).collect()]
+        assert len(ids) == len(set(ids))
+        emitted.append(set(ids) - seen)
+        seen = set(ids)
+        late.append(sum(b[3] for b in batch_summaries(progress)))
+    assert emitted == [{"a", "b"}, {"e", "f", "g"}, set()]
