@@ -18,7 +18,7 @@ def _refresh(args) -> None:
     if args.bootstrap_servers:
         topic = KafkaTopic(args.bootstrap_servers, args.topic)
     else:
-        topic = FileTopic(args.topic_dir)
+        topic = FileTopic(args.topic_dir, args.topic_file)
     stops = spark.read.parquet(args.stop_words) if args.stop_words else None
     watermark = None if args.no_watermark else ("published_at", args.watermark_delay)
     config = RefreshConfig(layout=layout, as_of=args.as_of, watermark=watermark)
@@ -58,7 +58,8 @@ def main(argv=None) -> None:
     r.add_argument("--root", required=True)
     r.add_argument("--database", default="video_analytics")
     r.add_argument("--format", default="parquet")
-    r.add_argument("--topic-dir")
+    r.add_argument("--topic-dir", help="folder of landed topic files")
+    r.add_argument("--topic-file", help="glob of the topic's files inside --topic-dir")
     r.add_argument("--bootstrap-servers")
     r.add_argument("--topic", default="video-stats")
     r.add_argument("--stop-words")
