@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clipstream.config import DEFAULT_AS_OF
 from clipstream.functions.text import clean_channel, clean_title

@@ -1,11 +1,9 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from clipstream.operators import clean
 from clipstream.schemas import EVENT_SCHEMA
 
-UTC = dt.timezone.utc
 
 
 def _messages(spark, values):
