@@ -146,6 +146,7 @@ def test_salted_dedup_gives_the_same_runs(spark, tmp_path):
         progress = refine_silver(spark, landing, layout, ("published_at", "1 hour"), salt_buckets=4)
         ids = [r.video_id for r in spark.read.parquet(layout.path(SILVER)).collect()]
         assert len(ids) == len(set(ids))
+        assert batch_summaries(progress)[-1][5] == len(ids)
         emitted.append(set(ids) - seen)
         seen = set(ids)
         late.append(sum(b[3] for b in batch_summaries(progress)))
