@@ -53,3 +53,17 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, data_root):
+    data_dir = os.path.join(data_root, "odd")
+    jobs = [silver.clean_snapshots, silver.approx_distinct_videos, feed.flatten_details, gold.trend_scores_two_term]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    try:
+        for zone in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results.append([sorted(tuple(str(v) for v in r) for r in job(spark, data_dir).collect()) for job in jobs])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0] == results[1]
