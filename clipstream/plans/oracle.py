@@ -37,7 +37,20 @@ def query_sql(name: str) -> str:
     """The full SQL of ``name`` with its dependencies as CTEs."""
     deps: list[str] = []
     _ordered_deps(name, deps)
-    body = _statement(name)
+    return _with(deps, _statement(name))
+
+
+def sql_over(uses: list[str], body: str) -> str:
+    """``body`` with the named queries (and what they use) as CTEs."""
+    deps: list[str] = []
+    for name in uses:
+        _ordered_deps(name, deps)
+        if name not in deps:
+            deps.append(name)
+    return _with(deps, body.strip())
+
+
+def _with(deps: list[str], body: str) -> str:
     if not deps:
         return body
     ctes = ",\n".join(f"{d} AS (\n{_statement(d)}\n)" for d in deps)

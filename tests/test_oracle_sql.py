@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from clipstream.plans import feed, gold, oracle, silver
+from clipstream.plans import feed, gold, oracle, silver, streams
 from tests.helpers import assert_same_rows, duck, duck_rows, scale_dir, spark_rows
 
 JOBS = {
@@ -37,6 +37,7 @@ JOBS = {
     "details_for_hits": feed.details_for_hits,
     "unseen_events": feed.unseen_events,
     "feed_events": feed.feed_events,
+    "bronze_rows": streams.bronze_ingest,
 }
 
 
