@@ -108,9 +108,24 @@ def register_table(
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({ddl(schema)}) USING {fmt} LOCATION '{path}'"
     )
+    if _location(spark, name) != _qualified(spark, path):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
     spark.catalog.refreshTable(name)
 
 
+def _location(spark: SparkSession, name: str) -> str | None:
+    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect():
+        if row.col_name == "Location":
+            return row.data_type.rstrip("/")
+    return None
+
+
+def _qualified(spark: SparkSession, path: str) -> str:
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return str(fs.makeQualified(jvm_path).toString()).rstrip("/")
+
+
 def table_or_empty(
     spark: SparkSession, path: str, schema: T.StructType, fmt: str = DEFAULT_FORMAT
 ) -> DataFrame:

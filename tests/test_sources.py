@@ -46,3 +46,15 @@ def test_broadcast_only_when_small(spark):
     joined_big = spark.range(50).join(big, "id")
     assert "broadcast" in joined_small._jdf.queryExecution().analyzed().toString().lower()
     assert "broadcast" not in joined_big._jdf.queryExecution().analyzed().toString().lower()
+
+
+def test_register_points_an_existing_name_at_the_new_location(spark, tmp_path):
+    from clipstream.schemas import EVENT_SCHEMA
+
+    first, second = str(tmp_path / "first"), str(tmp_path / "second")
+    tables.overwrite_table(spark.createDataFrame([("a",) + (None,) * 7], EVENT_SCHEMA), first)
+    tables.overwrite_table(spark.createDataFrame([("b",) + (None,) * 7, ("c",) + (None,) * 7], EVENT_SCHEMA), second)
+    tables.register_table(spark, "relocated_events", first, EVENT_SCHEMA)
+    assert tables.read_table(spark, "relocated_events").count() == 1
+    tables.register_table(spark, "relocated_events", second, EVENT_SCHEMA)
+    assert tables.read_table(spark, "relocated_events").count() == 2
