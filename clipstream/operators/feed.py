@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clipstream.functions.times import format_utc
 from clipstream.operators.clean import first_per_key
-from clipstream.schemas import DETAILS_BODY_SCHEMA, EVENT_FIELDS, SEARCH_BODY_SCHEMA
+from clipstream.schemas import DETAILS_BODY_SCHEMA, EVENT_FIELDS
 
 FEED_COLUMNS = ("poll_id", "position", *EVENT_FIELDS)
 
@@ -22,24 +22,35 @@ FEED_COLUMNS = ("poll_id", "position", *EVENT_FIELDS)
 _DECIMAL_INTEGER = r"^\s*[+-]?[0-9]+\s*$"
 
 
+def search_items(body: Column | str) -> Column:
+    """The ``items`` array of a search body as variants; NULL unless the body
+    is a JSON object whose ``items`` is an array."""
+    c = F.col(body) if isinstance(body, str) else body
+    return F.try_variant_get(F.try_parse_json(c), "$.items", "array<variant>")
+
+
+def string_video_id(item: Column) -> Column:
+    """``id.videoId`` of a search item when it is a JSON string, else NULL."""
+    vid = F.try_variant_get(item, "$.id.videoId", "variant")
+    return F.when(F.schema_of_variant(vid) == F.lit("STRING"), F.try_variant_get(vid, "$", "string"))
+
+
 def search_hits(search: DataFrame) -> DataFrame:
     """One row per search item with a video id, at its 1-based position.
 
-    Items without ``id.videoId`` (channel results) give no row but keep their
-    position; a video listed twice gives two rows.
+    Items without a string ``id.videoId`` (channel results) give no row but
+    keep their position; a video listed twice gives two rows.  Bodies are
+    parsed as variants so the JSON type of the id can be checked.
     """
-    parsed = search.select(
-        "poll_id", "niche", "fetched_at", F.from_json("body", SEARCH_BODY_SCHEMA).alias("b")
-    )
-    items = parsed.select(
-        "poll_id", "niche", "fetched_at", F.posexplode(F.col("b.items")).alias("pos", "item")
+    items = search.select(
+        "poll_id", "niche", "fetched_at", F.posexplode(search_items("body")).alias("pos", "item")
     )
     return items.select(
         "poll_id",
         "niche",
         "fetched_at",
         (F.col("pos") + 1).cast("int").alias("position"),
-        F.col("item.id.videoId").alias("video_id"),
+        string_video_id(F.col("item")).alias("video_id"),
     ).filter(F.col("video_id").isNotNull())
 
 

@@ -120,24 +120,6 @@ RESPONSE_SCHEMA = T.StructType(
     ]
 )
 
-# The parts of a search response body that are read.
-SEARCH_BODY_SCHEMA = T.StructType(
-    [
-        T.StructField(
-            "items",
-            T.ArrayType(
-                T.StructType(
-                    [
-                        T.StructField(
-                            "id", T.StructType([T.StructField("videoId", T.StringType())])
-                        )
-                    ]
-                )
-            ),
-        )
-    ]
-)
-
 # The parts of a details response body that are read.  Counters arrive as
 # decimal strings.
 DETAILS_BODY_SCHEMA = T.StructType(

@@ -13,8 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipstream.config import Layout
-from clipstream.operators.feed import encode_messages, flatten_details
-from clipstream.schemas import RESPONSE_SCHEMA, SEARCH_BODY_SCHEMA
+from clipstream.operators.feed import (
+    encode_messages,
+    flatten_details,
+    search_items,
+    string_video_id,
+)
+from clipstream.schemas import RESPONSE_SCHEMA
 from clipstream.sources.tables import read_table_stream
 from clipstream.sources.topic import FileTopic, KafkaTopic, Topic
 from clipstream.streaming.runs import run_available
@@ -24,8 +29,7 @@ FEED = "feed_publisher"
 
 def search_id_lists(search: DataFrame) -> DataFrame:
     """``(hit_poll_id, hit_fetched_at, hit_ids)``: the ids each search listed."""
-    items = F.from_json("body", SEARCH_BODY_SCHEMA).getField("items")
-    ids = F.transform(items, lambda item: item.getField("id").getField("videoId"))
+    ids = F.transform(search_items("body"), string_video_id)
     return search.select(
         F.col("poll_id").alias("hit_poll_id"),
         F.col("fetched_at").alias("hit_fetched_at"),

@@ -86,3 +86,9 @@ def test_encode_then_parse_round_trips(spark):
     back = {tuple(r) for r in parse_messages(messages).collect()}
     assert back == set(rows)
     assert {r.key for r in messages.collect()} == {b"v1", b"v2"}
+
+
+def test_search_hits_need_string_ids(spark):
+    bodies = ['{"items": [{"id": {"videoId": 12}}, {"id": {"videoId": "ok"}}, null, {"id": "x"}]}', '{"items": {"a": 1}}', "[1, 2]"]
+    got = [(r.position, r.video_id) for r in feed.search_hits(_responses(spark, bodies)).collect()]
+    assert got == [(2, "ok")]
