@@ -60,7 +60,7 @@ def global_row_number(
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = num_partitions or spark.sparkContext.defaultParallelism
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     pos = (
         ordered.withColumns(

@@ -92,6 +92,18 @@ def niche_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.group_summary(trending_rows(spark, data_dir), "niche")
 
 
+def channel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel: videos, total views, mean views, mean engagement, mean trend score."""
+    trending = trending_rows(spark, data_dir)
+    return trending.groupBy("channel").agg(
+        F.count(F.lit(1)).alias("videos"),
+        F.sum("views").alias("total_views"),
+        F.avg(F.col("views").cast("double")).alias("avg_views"),
+        F.avg("engagement_rate").alias("avg_engagement"),
+        F.avg("trend_score").alias("avg_trend_score"),
+    )
+
+
 def keyword_trend_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per keyword: videos carrying it and their mean trend score (viral keywords)."""
     joined = keyword_rows(spark, data_dir).select("video_id", "keyword").join(

@@ -31,6 +31,7 @@ JOBS = {
     "hashtags": gold.hashtags,
     "keyword_frequency": gold.keyword_frequency,
     "niche_summary": gold.niche_summary,
+    "channel_summary": gold.channel_summary,
     "keyword_trend_scores": gold.keyword_trend_scores,
     "search_hits": feed.search_hits,
     "flatten_details": feed.flatten_details,
