@@ -6,6 +6,7 @@ as Delta can be passed where its connector is installed.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -108,31 +109,17 @@ def register_table(
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({ddl(schema)}) USING {fmt} LOCATION '{path}'"
     )
-    if _location(spark, name) != _qualified(spark, path):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+    # An existing registration may point at an older folder; re-point it.
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
     spark.catalog.refreshTable(name)
 
 
-def _location(spark: SparkSession, name: str) -> str | None:
-    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect():
-        if row.col_name == "Location":
-            return row.data_type.rstrip("/")
-    return None
-
-
-def _qualified(spark: SparkSession, path: str) -> str:
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return str(fs.makeQualified(jvm_path).toString()).rstrip("/")
-
-
 def table_or_empty(
     spark: SparkSession, path: str, schema: T.StructType, fmt: str = DEFAULT_FORMAT
 ) -> DataFrame:
     """Rows of a table folder, or an empty frame of ``schema`` if none was written."""
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
+    try:
+        df = spark.read.format(fmt).schema(schema).load(path)
+    except AnalysisException:
         return spark.createDataFrame([], schema)
-    df = spark.read.format(fmt).schema(schema).load(path)
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
