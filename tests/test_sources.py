@@ -58,3 +58,13 @@ def test_register_points_an_existing_name_at_the_new_location(spark, tmp_path):
     assert tables.read_table(spark, "relocated_events").count() == 1
     tables.register_table(spark, "relocated_events", second, EVENT_SCHEMA)
     assert tables.read_table(spark, "relocated_events").count() == 2
+
+
+def test_sasl_plain_options():
+    # Made-up credentials, for the option mapping only.
+    topic = KafkaTopic.sasl_plain("broker:9093", "video-stats", "user", "secret")
+    opts = topic.reader_options()
+    assert opts["kafka.security.protocol"] == "SASL_SSL"
+    assert opts["kafka.sasl.mechanism"] == "PLAIN"
+    assert 'username="user"' in opts["kafka.sasl.jaas.config"]
+    assert topic.writer_options()["kafka.sasl.mechanism"] == "PLAIN"
