@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipstream.config import DEFAULT_AS_OF, Layout
+from clipstream.functions.times import utc_date
 from clipstream.operators import embedding as E
 from clipstream.operators import keywords as K
 from clipstream.operators import ranking, scoring
@@ -114,6 +115,19 @@ def keyword_trend_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def keyword_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per keyword and UTC publish day: videos and their mean view velocity.
+
+    Shows which keywords' videos gather views fastest, day by day.
+    """
+    joined = keyword_rows(spark, data_dir).select("video_id", "keyword").join(
+        trending_rows(spark, data_dir).select("video_id", "published_at", "view_velocity"), "video_id"
+    )
+    return joined.groupBy("keyword", utc_date("published_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("videos"), F.avg("view_velocity").alias("avg_view_velocity")
+    )
+
+
 def trending_with_row_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trend rows with a unique 64-bit row id."""
     return scoring.with_row_id(trending_rows(spark, data_dir))

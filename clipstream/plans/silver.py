@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clipstream.config import DEFAULT_AS_OF
 from clipstream.functions.text import clean_channel, clean_title
 from clipstream.functions.times import parse_utc_timestamp, utc_date
 from clipstream.operators import clean, quality
-from clipstream.operators.distinct import approx_distinct_counts
 from clipstream.operators.clean import stamp_processed
+from clipstream.operators.distinct import approx_distinct_counts
 from clipstream.schemas import SILVER_COLUMNS
 from clipstream.sources.tables import load_table
 
@@ -89,3 +90,20 @@ def approx_distinct_videos(spark: SparkSession, data_dir: str, rsd: float = 0.01
         "niche", utc_date("ingestion_time").alias("day"), "video_id"
     )
     return approx_distinct_counts(rows, ["niche", "day"], "video_id", rsd, name="approx_videos")
+
+
+def quarantine_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined rows per rule and UTC ingestion day: stored plus this run's new ones.
+
+    New rejections are those the quarantine append would add (no stored row
+    equals them outside ``processed_time``), so the counts describe the table
+    after the next append.
+    """
+    stored = quality.conform(load_table(spark, data_dir, "quarantine_store"))
+    new = quality.unseen_rejections(
+        quality.conform(quality.rejected_rows(labelled_rows(bronze(spark, data_dir)))), stored
+    )
+    rows = stored.unionByName(new)
+    return rows.groupBy("validation_error", utc_date("ingestion_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("rows"), F.countDistinct("video_id").alias("videos")
+    )

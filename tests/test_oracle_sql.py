@@ -32,6 +32,8 @@ JOBS = {
     "keyword_frequency": gold.keyword_frequency,
     "niche_summary": gold.niche_summary,
     "channel_summary": gold.channel_summary,
+    "keyword_velocity": gold.keyword_velocity,
+    "quarantine_trend": silver.quarantine_trend,
     "keyword_trend_scores": gold.keyword_trend_scores,
     "search_hits": feed.search_hits,
     "flatten_details": feed.flatten_details,
