@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipstream.schemas import EXPECTATION_SCHEMA, QUARANTINE_SCHEMA, SILVER_COLUMNS
+from clipstream.sources.small import broadcast_if_small
 
 
 @dataclass(frozen=True)
@@ -144,11 +145,17 @@ QUARANTINE_IDENTITY = tuple(c for c in QUARANTINE_SCHEMA.fieldNames() if c != "p
 def unseen_rejections(new_rows: DataFrame, stored: DataFrame) -> DataFrame:
     """New rejected rows that no stored row equals, NULLs counting as equal.
 
-    The stored side is reduced to distinct identities first (it holds repeats
-    from earlier reruns), then a null-safe anti join keeps the rest.
+    The stored table only grows, while one run rejects comparatively few
+    videos; so the stored rows are first narrowed to the videos being
+    rejected now (a semi join against their ids, broadcast once their count
+    is checked, so the stored table is filtered where it lies instead of
+    shuffled), reduced to distinct identities (earlier reruns left repeats),
+    and only then anti-joined null-safely with the new rows.
     """
     ids = list(QUARANTINE_IDENTITY)
-    known = stored.select(*ids).distinct()
+    new_ids = broadcast_if_small(new_rows.select(F.col("video_id").alias("_vid")).distinct())
+    relevant = stored.join(new_ids, stored["video_id"].eqNullSafe(new_ids["_vid"]), "left_semi")
+    known = relevant.select(*ids).distinct()
     cond = None
     for c in ids:
         term = new_rows[c].eqNullSafe(known[c])
