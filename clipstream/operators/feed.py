@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from clipstream.functions.times import format_utc
 from clipstream.operators.clean import first_per_key
 from clipstream.schemas import DETAILS_BODY_SCHEMA, EVENT_FIELDS
+from clipstream.sources.small import broadcast_if_small
 
 FEED_COLUMNS = ("poll_id", "position", *EVENT_FIELDS)
 
@@ -102,10 +103,14 @@ def lookup_details(events: DataFrame, hits: DataFrame) -> DataFrame:
 def only_unseen(events: DataFrame, seen_ids: DataFrame, key: str = "video_id") -> DataFrame:
     """Drop events whose key occurs among ``seen_ids`` (NULL ids never match).
 
-    The seen side is reduced to distinct keys first; it is usually the bronze
-    table, where a popular video repeats many times.
+    ``seen_ids`` is usually the bronze table: far larger than one feed, with
+    a popular video repeated many times.  It is first narrowed to the keys of
+    ``events`` (a semi join against them, broadcast after a size check, so
+    bronze is filtered where it lies), then reduced to distinct keys, and
+    only then anti-joined.
     """
-    seen = seen_ids.select(key).filter(F.col(key).isNotNull()).distinct()
+    wanted = broadcast_if_small(events.select(key).filter(F.col(key).isNotNull()).distinct())
+    seen = seen_ids.select(key).join(wanted, key, "left_semi").distinct()
     return events.join(seen, key, "left_anti")
 
 
