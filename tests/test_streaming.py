@@ -151,3 +151,27 @@ def test_salted_dedup_gives_the_same_runs(spark, tmp_path):
         seen = set(ids)
         late.append(sum(b[3] for b in batch_summaries(progress)))
     assert emitted == [{"a", "b"}, {"e", "f", "g"}, set()]
+
+
+def test_late_row_report_matches_the_stream(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from clipstream.operators.clean import clean_snapshots
+    from clipstream.operators.lateness import late_row_report
+    from clipstream.streaming.runs import progress_frame, run_summary
+
+    layout = Layout(str(tmp_path / "lake"), database=None)
+    landing = str(tmp_path / "landing")
+    progress, tagged = [], None
+    for i, rows in enumerate(RUNS, start=1):
+        df = spark.createDataFrame([_event(v, t) for v, t in rows], EVENT_SCHEMA)
+        df.coalesce(1).write.mode("append").parquet(landing)
+        progress.append(refine_silver(spark, landing, layout, ("published_at", "1 hour"), salt_buckets=2))
+        run_rows = clean_snapshots(df).withColumn("run", F.lit(i))
+        tagged = run_rows if tagged is None else tagged.unionByName(run_rows)
+    report = {r.run: r for r in late_row_report(tagged).collect()}
+    measured = {r.run: r for r in run_summary(progress_frame(spark, progress)).collect()}
+    assert [report[r].late_rows for r in (1, 2, 3)] == [measured[r].late_rows for r in (1, 2, 3)] == [0, 2, 0]
+    assert [report[r].late_new_keys for r in (1, 2, 3)] == [0, 2, 0]
+    assert [report[r].keys_in_state for r in (1, 2, 3)] == [2, 5, 5]
+    assert report[3].keys_in_state == measured[3].keys_in_state
