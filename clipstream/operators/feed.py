@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from clipstream.functions.times import format_utc
 from clipstream.operators.clean import first_per_key
+from clipstream.operators.ranking import top_per_group
 from clipstream.schemas import DETAILS_BODY_SCHEMA, EVENT_FIELDS
 from clipstream.sources.small import broadcast_if_small
 
@@ -140,6 +141,16 @@ def feed_events(search: DataFrame, details: DataFrame) -> DataFrame:
     return first.select("poll_id", *EVENT_FIELDS)
 
 
+def top_per_niche(events: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most-viewed videos of each niche (views descending, ties by id).
+
+    This is the ranking the search call applies; a NULL niche is a group of
+    its own.  The row-number filter lets Spark cut each group to ``k`` rows
+    per partition before the shuffle.
+    """
+    return top_per_group(events, "niche", [F.desc("views"), F.asc("video_id")], k)
+
+
 def encode_messages(events: DataFrame, key: str = "video_id") -> DataFrame:
     """Keyed topic messages: key = video id bytes, value = the event as JSON.
 

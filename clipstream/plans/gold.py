@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from clipstream.config import DEFAULT_AS_OF, Layout
 from clipstream.functions.times import utc_date
 from clipstream.operators import embedding as E
+from clipstream.operators import feed as feed_ops
 from clipstream.operators import keywords as K
 from clipstream.operators import ranking, scoring
 from clipstream.plans import silver
@@ -82,9 +83,8 @@ def top_per_niche_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_per_niche(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most-viewed silver videos of each niche, as the search call ranks."""
-    order = [F.desc("views"), F.asc("video_id")]
     rows = silver.silver_rows(silver.bronze(spark, data_dir))
-    top = ranking.top_per_group(rows, "niche", order, 10)
+    top = feed_ops.top_per_niche(rows, 10)
     return top.select("niche", F.col("rank").cast("int"), "video_id", "title", "views")
 
 
