@@ -74,52 +74,59 @@ def clean_snapshots(bronze: DataFrame, as_of: str | dt.datetime | None = None) -
     return stamp_processed(df, as_of).select(*SILVER_COLUMNS)
 
 
-def silver_order(df: DataFrame) -> list[Column]:
+def silver_order() -> list[Column | str]:
     """The total order that picks a video's first snapshot.
 
     ingestion_time ascending with NULLs last, views and likes descending, then
     title, channel, published_at and niche ascending with NULLs last.  Rows
-    tied on all of these are identical in every event field.
+    tied on all of these are identical in every event field.  Plain column
+    names mark ascending columns that ``first_per_key`` can return directly.
     """
     return [
         F.col("ingestion_time").isNull(),
-        F.col("ingestion_time"),
+        "ingestion_time",
         -F.col("views"),
         -F.col("likes"),
         F.col("title").isNull(),
-        F.col("title"),
+        "title",
         F.col("channel").isNull(),
-        F.col("channel"),
+        "channel",
         F.col("published_at").isNull(),
-        F.col("published_at"),
+        "published_at",
         F.col("niche").isNull(),
-        F.col("niche"),
+        "niche",
     ]
 
 
-def first_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Keep each key's first row under ``order`` (which must be ascending).
+def first_per_key(
+    df: DataFrame, key: str | Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
+    """Keep each key's first row under ``order`` (every term ascending).
 
-    Written as ``min(struct(order..., row))`` per key rather than a window:
+    Written as ``min(struct(order..., rest))`` per key rather than a window:
     the aggregate combines map-side, so a key holding a large share of the
-    rows is reduced to one row per input partition before the shuffle instead
-    of landing whole in one task.
+    rows is reduced to one row per input partition before the shuffle
+    instead of landing whole in one task.  Order terms given as column names
+    are read back from the order itself, so they are not shuffled twice.
     """
     keys = [key] if isinstance(key, str) else list(key)
     others = [c for c in df.columns if c not in keys]
-    sort_key = F.struct(
-        *[o.alias(f"_o{i}") for i, o in enumerate(order)],
-        F.struct(*[F.col(c) for c in others]).alias("_row"),
-    )
-    first = df.groupBy(*keys).agg(F.min(sort_key).alias("_first"))
-    return first.select(*keys, *[F.col(f"_first._row.{c}").alias(c) for c in others]).select(
-        *df.columns
-    )
+    named = {o: i for i, o in enumerate(order) if isinstance(o, str)}
+    carried = [c for c in others if c not in named]
+    fields = [(F.col(o) if isinstance(o, str) else o).alias(f"_o{i}") for i, o in enumerate(order)]
+    if carried:
+        fields.append(F.struct(*[F.col(c) for c in carried]).alias("_row"))
+    first = df.groupBy(*keys).agg(F.min(F.struct(*fields)).alias("_first"))
+    values = [
+        F.col(f"_first._o{named[c]}").alias(c) if c in named else F.col(f"_first._row.{c}").alias(c)
+        for c in others
+    ]
+    return first.select(*keys, *values).select(*df.columns)
 
 
 def silver_dedup(clean: DataFrame) -> DataFrame:
     """Batch silver: each video's first cleaned snapshot."""
-    return first_per_key(clean, "video_id", silver_order(clean))
+    return first_per_key(clean, "video_id", silver_order())
 
 
 def drop_reason_counts(bronze: DataFrame) -> DataFrame:

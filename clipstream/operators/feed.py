@@ -115,16 +115,14 @@ def only_unseen(events: DataFrame, seen_ids: DataFrame, key: str = "video_id") -
     return events.join(seen, key, "left_anti")
 
 
-def first_event_per_video(events: DataFrame, order: list[Column]) -> DataFrame:
+def first_event_per_video(events: DataFrame, order: list[Column | str]) -> DataFrame:
     """Each video's first event under ``order``."""
     return first_per_key(events, "video_id", order)
 
 
 def unseen_events(hits_details: DataFrame, stored: DataFrame) -> DataFrame:
     """First detail event per video not already stored, so nothing is resent."""
-    first = first_event_per_video(
-        hits_details, [F.col("ingestion_time"), F.col("poll_id"), F.col("position")]
-    )
+    first = first_event_per_video(hits_details, ["ingestion_time", "poll_id", "position"])
     return only_unseen(first, stored).select(*FEED_COLUMNS)
 
 
@@ -137,7 +135,7 @@ def feed_events(search: DataFrame, details: DataFrame) -> DataFrame:
     """
     events = flatten_details(details, with_fetched_at=True)
     kept = lookup_details(events, search_hits(search))
-    first = first_event_per_video(kept, [F.col("fetched_at"), F.col("poll_id"), F.col("position")])
+    first = first_event_per_video(kept, ["fetched_at", "poll_id", "position"])
     return first.select("poll_id", *EVENT_FIELDS)
 
 

@@ -87,7 +87,7 @@ rows = st.lists(
 @given(rows, st.integers(1, 5))
 def test_first_per_key_matches_sorting(spark, data, parts):
     df = spark.createDataFrame(data, "k string, t int, v int, s string").repartition(parts)
-    order = [F.col("t").isNull(), F.col("t"), -F.col("v"), F.col("s").isNull(), F.col("s")]
+    order = [F.col("t").isNull(), "t", -F.col("v"), F.col("s").isNull(), F.col("s")]
     got = sorted(first_per_key(df, "k", order).collect(), key=repr)
     expected = {}
     for row in data:
