@@ -13,6 +13,7 @@ def _messages(spark, values):
 
 
 def test_parse_messages_nulls_out_bad_payloads(spark):
+    # Deliberately broken payloads, made up for the test.
     values = [
         '{"message": "hello"}',
         '{"video_id": "v1", "title": "x"',

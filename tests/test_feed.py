@@ -19,6 +19,7 @@ def _search_body(*ids):
 
 
 def test_search_hits_positions_and_bad_bodies(spark):
+    # Made-up response bodies, some deliberately broken.
     bodies = [
         _search_body("a", None, "b", "a"),
         '{"error": {"code": 403}}',
@@ -42,6 +43,7 @@ def _item(vid, title="T", views="10", likes="2"):
 
 
 def test_flatten_details_counters_and_text(spark):
+    # Made-up details bodies; the last one is deliberately truncated.
     bodies = [_details_body(_item("a", "  Mixed Case\t", "3000000000", None), _item("b", views="1.5", likes="abc")), "{bad"]
     rows = {r.video_id: r for r in feed.flatten_details(_responses(spark, bodies)).collect()}
     assert rows["a"].title == "  Mixed Case\t" and rows["a"].channel == " Ch "
@@ -89,6 +91,7 @@ def test_encode_then_parse_round_trips(spark):
 
 
 def test_search_hits_need_string_ids(spark):
+    # Made-up bodies with ids of the wrong JSON type.
     bodies = ['{"items": [{"id": {"videoId": 12}}, {"id": {"videoId": "ok"}}, null, {"id": "x"}]}', '{"items": {"a": 1}}', "[1, 2]"]
     got = [(r.position, r.video_id) for r in feed.search_hits(_responses(spark, bodies)).collect()]
     assert got == [(2, "ok")]
