@@ -40,6 +40,7 @@ JOBS = {
     "details_for_hits": feed.details_for_hits,
     "unseen_events": feed.unseen_events,
     "feed_events": feed.feed_events,
+    "feed_coverage": feed.feed_coverage,
     "bronze_rows": streams.bronze_ingest,
 }
 
