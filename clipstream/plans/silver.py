@@ -107,3 +107,30 @@ def quarantine_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.groupBy("validation_error", utc_date("ingestion_time").alias("day")).agg(
         F.count(F.lit(1)).alias("rows"), F.countDistinct("video_id").alias("videos")
     )
+
+
+def channel_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel: videos and the views they gained between first and latest snapshot.
+
+    Over cleaned bronze snapshots with an ingestion time, a video's first
+    snapshot is its earliest (ties: fewer views) and its latest the most
+    recent (ties: more views, then the greater channel name); its growth is
+    the difference in views, and it counts toward its latest channel.  Both
+    ends are per-video aggregates, so a video with most of the snapshots
+    combines map-side.  Ranks channels by growth rather than lifetime views.
+    """
+    rows = clean_rows(bronze(spark, data_dir)).filter(F.col("ingestion_time").isNotNull())
+    ends = rows.groupBy("video_id").agg(
+        F.min(F.struct("ingestion_time", "views")).alias("_first"),
+        F.max(F.struct("ingestion_time", "views", "channel")).alias("_last"),
+    )
+    growth = ends.select(
+        F.col("_last.channel").alias("channel"),
+        (F.col("_last.views") - F.col("_first.views")).alias("growth"),
+    )
+    return growth.groupBy("channel").agg(
+        F.count(F.lit(1)).alias("videos"),
+        F.sum("growth").alias("total_growth"),
+        F.avg(F.col("growth").cast("double")).alias("avg_growth"),
+        F.max("growth").alias("max_growth"),
+    )

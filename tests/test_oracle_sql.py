@@ -34,6 +34,7 @@ JOBS = {
     "channel_summary": gold.channel_summary,
     "keyword_velocity": gold.keyword_velocity,
     "quarantine_trend": silver.quarantine_trend,
+    "channel_growth": silver.channel_growth,
     "keyword_trend_scores": gold.keyword_trend_scores,
     "search_hits": feed.search_hits,
     "flatten_details": feed.flatten_details,
