@@ -67,3 +67,9 @@ def test_results_do_not_depend_on_session_time_zone(spark, data_root):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert results[0] == results[1]
+
+
+def test_feed_coverage_laws(spark, data_root):
+    rows = feed.feed_coverage(spark, os.path.join(data_root, "odd")).collect()
+    assert rows and all(r.searched >= r.with_details >= 0 and 0 <= r.new_videos <= r.searched for r in rows)
+    assert len({r.poll_id for r in rows}) == len(rows)

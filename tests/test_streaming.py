@@ -175,3 +175,17 @@ def test_late_row_report_matches_the_stream(spark, tmp_path):
     assert [report[r].late_new_keys for r in (1, 2, 3)] == [0, 2, 0]
     assert [report[r].keys_in_state for r in (1, 2, 3)] == [2, 5, 5]
     assert report[3].keys_in_state == measured[3].keys_in_state
+
+
+def test_late_row_report_lets_null_event_times_pass(spark):
+    from pyspark.sql import functions as F
+
+    from clipstream.operators.lateness import late_row_report
+
+    rows = spark.createDataFrame(
+        [(1, "a", dt.datetime(2024, 1, 1, 12)), (2, "b", None), (2, "c", dt.datetime(2024, 1, 1, 9)),
+         (2, "a", dt.datetime(2024, 1, 1, 8))],
+        "run int, video_id string, published_at timestamp",
+    )
+    got = {r.run: r for r in late_row_report(rows.withColumn("run", F.col("run"))).collect()}
+    assert (got[2].late_rows, got[2].late_new_keys, got[2].new_keys, got[2].keys_in_state) == (2, 1, 1, 2)
