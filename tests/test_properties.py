@@ -95,3 +95,27 @@ def test_first_per_key_matches_sorting(spark, data, parts):
         if row[0] not in expected or sort_key < expected[row[0]][0]:
             expected[row[0]] = (sort_key, row)
     assert [tuple(r) for r in got] == sorted((v[1] for v in expected.values()), key=repr)
+
+
+def _python_counter(text):
+    if text is None or not re.fullmatch(r"\s*[+-]?[0-9]+\s*", text):
+        return 0
+    value = int(text.strip())
+    return value if -(2**63) <= value < 2**63 else 0
+
+
+counters = st.one_of(
+    st.none(),
+    st.integers(-(10**20), 10**20).map(str),
+    st.sampled_from(["", "1.5", "abc", " 12 ", "+7", "-0", "1e3", "0012"]),
+)
+
+
+@SETTINGS
+@given(st.lists(counters, max_size=20))
+def test_counter_strings_match_python(spark, texts):
+    from clipstream.operators.feed import counter
+
+    df = spark.createDataFrame([(t,) for t in texts], "c string")
+    got = [r.v for r in df.select(counter(F.col("c")).alias("v")).collect()]
+    assert got == [_python_counter(t) for t in texts]
