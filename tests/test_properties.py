@@ -119,3 +119,20 @@ def test_counter_strings_match_python(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "c string")
     got = [r.v for r in df.select(counter(F.col("c")).alias("v")).collect()]
     assert got == [_python_counter(t) for t in texts]
+
+
+event_text = st.one_of(st.none(), st.text(alphabet=TITLE_CHARS + '"\\\\/\\r\\x00\\x1f', max_size=30))
+
+
+@SETTINGS
+@given(st.lists(st.tuples(event_text, event_text, st.one_of(st.none(), st.integers(-(2**63), 2**63 - 1))), max_size=15))
+def test_encode_then_parse_round_trips(spark, data):
+    from clipstream.operators.clean import parse_messages
+    from clipstream.operators.feed import encode_messages
+
+    rows = [(f"v{i}", t, c, None, n, 0, None, None) for i, (t, c, n) in enumerate(data)]
+    schema = ("video_id string, title string, channel string, published_at string, views bigint, "
+              "likes bigint, niche string, ingestion_time string")
+    events = spark.createDataFrame(rows, schema)
+    back = sorted(tuple(r) for r in parse_messages(encode_messages(events)).collect())
+    assert back == sorted(rows)
