@@ -15,7 +15,7 @@ def _star(edges: DataFrame, node: str, other: str) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """``node`` and ``root``, the smallest node reachable, of every linked node.
+    """``node`` and ``root``, the smallest node reachable, of all nodes but the roots.
 
     ``links`` has columns ``u`` and ``v``.  Each round first links every
     node's larger neighbours to its smallest one, then does the same with its

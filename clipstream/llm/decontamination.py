@@ -212,6 +212,6 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark window."""
+    """The documents that hold no benchmark window; rows without an id go."""
     clean = find_benchmark(docs, benchmark).filter("n_hit = 0").select("doc_id")
     return docs.join(clean, "doc_id", "left_semi").select(docs.columns)

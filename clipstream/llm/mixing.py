@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from clipstream.llm.common import join_groups, stored
 
 MAX_COPIES = 2
-BLOCK_ROWS = 20_000
+BLOCK_ROWS = 2_000
 # Rows of each source that are settled last, all together.
 LANDING_ROWS = 10
 # Tolerance under which a chance counts as 0 or 1.

@@ -125,7 +125,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
 
 
 def keep_one_each(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """The documents that are the smallest id of their group of near duplicates."""
+    """The documents that are the smallest id of their group of near duplicates.
+
+    Rows with the same id stand and fall together; rows without an id go.
+    """
     found = near_duplicates(docs, shingle)
     kept = found.filter(F.col("doc_id") == F.col("component_id")).select("doc_id")
     return docs.join(kept, "doc_id", "left_semi").select(docs.columns)

@@ -153,14 +153,15 @@ def judge_urls(urls: DataFrame, rules: list[UrlRule], model: UrlModel) -> DataFr
 
     The longest rule that fits decides; other URLs go by the model.  No row
     is shuffled.  NULL and malformed URLs are judged by their empty parts.
+    Columns of ``urls`` with a result's name are replaced.
     """
-    parts = apply_rules(url_parts(urls), rules)
+    results = ("host", "path", "rule", "verdict")
+    given = [F.col(f"given.{c}") for c in urls.columns if c not in results]
+    parts = apply_rules(url_parts(urls.select("url", F.struct("*").alias("given"))), rules)
     if model.trees:
         scored = model.trees.transform(model.features(parts))
         bad = F.col("prediction") > 0.5
     else:
         scored, bad = parts, F.lit(model.base_rate > 0.5)
     verdict = F.coalesce("ruled", F.when(bad, "block").otherwise("allow"))
-    return scored.withColumn("verdict", verdict).select(
-        *urls.columns, "host", "path", "rule", "verdict"
-    )
+    return scored.withColumn("verdict", verdict).select(*given, *results)

@@ -39,11 +39,9 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeats and leaves out documents so that sources meet their weights."""
-    copies = mixing.mix_sources(docs, MIX_WEIGHTS, MIX_SHARE).select("doc_id", "copies")
-    repeated = docs.join(copies.filter("copies > 0"), "doc_id").withColumn(
-        "copies", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
-    )
-    return repeated.select(docs.columns)
+    copies = mixing.mix_sources(docs, MIX_WEIGHTS, MIX_SHARE).filter("copies > 0")
+    times = copies.select("doc_id", F.explode(F.array_repeat(F.lit(1), F.col("copies"))).alias("_copy"))
+    return docs.join(times, "doc_id").select(docs.columns)
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -52,6 +50,7 @@ def place_in_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     Rows of the same id are copies: each copy gets a place of its own.
     """
     places = sharding.shard_documents(docs, SHARDS).select("doc_id", "shard", "slot")
+    docs = docs.drop("shard", "slot")
     first = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
     texts = docs.withColumn("_copy", first).filter("_copy = 1").drop("_copy")
     return texts.join(places, "doc_id")
