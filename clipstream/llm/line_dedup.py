@@ -28,7 +28,9 @@ def html_lines(html: Column) -> Column:
     text = F.regexp_replace(F.regexp_replace(text, _BLOCKS, "\n"), "<[^>]*>", "")
     for entity, char in _ENTITIES.items():
         text = F.replace(text, F.lit(entity), F.lit(char))
-    return F.filter(F.transform(F.split(text, "\n"), F.trim), lambda line: line != "")
+    return F.filter(
+        F.transform(F.split(text, "\n"), lambda line: F.trim(line)), lambda line: line != ""
+    )
 
 
 def drop_site_boilerplate(
