@@ -13,7 +13,7 @@ MAX_SHARE = 0.1
 # On hosts with fewer pages a share says nothing, and every line stays.
 MIN_PAGES = 10
 
-_HIDDEN = r"(?is)<script\b.*?</script\s*>|<style\b.*?</style\s*>|<!--.*?-->"
+_HIDDEN = r"(?is)<(?:script\b.*?</script\s*|style\b.*?</style\s*|!--.*?--)>"
 _BLOCKS = r"(?i)</?(?:p|br|div|li|ul|ol|h[1-6]|tr|table|title|nav|footer|header|article|section)\b[^>]*>"
 _ENTITIES = {"&nbsp;": " ", "&copy;": "©", "&middot;": "·", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&amp;": "&"}
 
@@ -34,11 +34,16 @@ def html_lines(html: Column) -> Column:
 
 
 def drop_site_boilerplate(
-    pages: DataFrame, max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES
+    pages: DataFrame,
+    max_share: float = MAX_SHARE,
+    min_pages: int = MIN_PAGES,
+    lines: Column | None = None,
 ) -> DataFrame:
     """Removes lines that more than ``max_share`` of a host's pages carry.
 
-    ``pages`` has page_id, ``host`` and ``lines``.  Returns page_id, host,
+    ``pages`` has page_id, ``host`` and ``lines``, or what the expression
+    ``lines`` needs, which is then worked out once to count and once to clean
+    each page, not for every join.  Returns page_id, host,
     ``text`` (the remaining lines), ``n_lines`` and ``n_dropped``.  Each page
     counts a line once.  Lines are compared by a 64-bit hash, so no line text
     is shuffled.  A host's boilerplate is bounded by its lines per page over
@@ -47,7 +52,8 @@ def drop_site_boilerplate(
     than ``min_pages`` pages keep every line.  Pages with the same id are
     treated one by one.
     """
-    hashed = F.array_distinct(F.transform("lines", lambda line: F.xxhash64(line)))
+    lines = F.col("lines") if lines is None else lines
+    hashed = F.array_distinct(F.transform(lines, lambda line: F.xxhash64(line)))
     host = F.coalesce("host", F.lit(""))
     pages = pages.withColumn("host", host)
     totals = pages.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
@@ -68,7 +74,7 @@ def drop_site_boilerplate(
             "host", "pages", F.coalesce("boilerplate", F.array().cast("array<bigint>")).alias("boilerplate")
         )
     )
-    joined = join_groups(pages, common, "host", "pages")
+    joined = join_groups(pages, common, "host", "pages").withColumn("lines", lines)
     kept = F.filter("lines", lambda line: ~F.array_contains("boilerplate", F.xxhash64(line)))
     return joined.withColumn("kept", kept).select(
         "page_id",
@@ -81,5 +87,5 @@ def drop_site_boilerplate(
 
 def clean_pages(pages: DataFrame) -> DataFrame:
     """Visible text of raw web pages without their site's boilerplate."""
-    lines = url_parts(pages).select("page_id", "host", html_lines(F.col("html")).alias("lines"))
-    return drop_site_boilerplate(lines)
+    hosts = url_parts(pages).select("page_id", "host", "html")
+    return drop_site_boilerplate(hosts, lines=html_lines(F.col("html")))
