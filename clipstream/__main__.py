@@ -4,35 +4,56 @@ from __future__ import annotations
 
 import argparse
 import json
+import os
 
-from clipstream.config import DEFAULT_AS_OF, Layout, RefreshConfig
+from clipstream.config import Layout, RefreshConfig
 from clipstream.session import build_session
 
 
+def _topic(args):
+    """The topic that the arguments name: on a broker, or landed as files."""
+    from clipstream.sources.topic import FileTopic, KafkaTopic
+
+    if not args.bootstrap_servers:
+        return FileTopic(args.topic_dir, args.topic_file)
+    options = dict(o.split("=", 1) for o in args.broker_option)
+    if args.sasl_username:
+        password = os.environ[args.sasl_password_env]
+        return KafkaTopic.sasl_plain(
+            args.bootstrap_servers, args.topic, args.sasl_username, password, **options
+        )
+    return KafkaTopic(args.bootstrap_servers, args.topic, options)
+
+
+def _topic_arguments(parser) -> None:
+    parser.add_argument("--topic-dir", help="folder of landed topic files")
+    parser.add_argument("--topic-file", help="the topic's table inside --topic-dir")
+    parser.add_argument("--bootstrap-servers")
+    parser.add_argument("--topic", default="video-stats")
+    parser.add_argument("--broker-option", action="append", default=[], metavar="NAME=VALUE")
+    parser.add_argument("--sasl-username")
+    parser.add_argument("--sasl-password-env", default="BROKER_PASSWORD",
+                        help="environment variable that holds the password")
+
+
 def _refresh(args) -> None:
     from clipstream.plans.refresh import run_refresh
-    from clipstream.sources.topic import FileTopic, KafkaTopic
 
     spark = build_session("clipstream-refresh")
     layout = Layout(root=args.root, database=args.database, fmt=args.format)
-    if args.bootstrap_servers:
-        topic = KafkaTopic(args.bootstrap_servers, args.topic)
-    else:
-        topic = FileTopic(args.topic_dir, args.topic_file)
     stops = spark.read.parquet(args.stop_words) if args.stop_words else None
     watermark = None if args.no_watermark else ("published_at", args.watermark_delay)
     config = RefreshConfig(layout=layout, as_of=args.as_of, watermark=watermark)
-    out = run_refresh(spark, config, topic, stops)
+    out = run_refresh(spark, config, _topic(args), stops)
     print(json.dumps({"bronze_batches": len(out["bronze_progress"]), "silver_batches": len(out["silver_progress"])}))
 
 
 def _publish(args) -> None:
-    from clipstream.sources.topic import FileTopic
     from clipstream.streaming.feed import publish_feed
 
     spark = build_session("clipstream-publish")
     layout = Layout(root=args.root, database=None)
-    publish_feed(spark, args.search_dir, args.details_dir, FileTopic(args.topic_dir), layout)
+    publish_feed(spark, args.search_dir, args.details_dir, _topic(args), layout)
 
 
 def _query(args) -> None:
@@ -58,12 +79,9 @@ def main(argv=None) -> None:
     r.add_argument("--root", required=True)
     r.add_argument("--database", default="video_analytics")
     r.add_argument("--format", default="parquet")
-    r.add_argument("--topic-dir", help="folder of landed topic files")
-    r.add_argument("--topic-file", help="glob of the topic's files inside --topic-dir")
-    r.add_argument("--bootstrap-servers")
-    r.add_argument("--topic", default="video-stats")
+    _topic_arguments(r)
     r.add_argument("--stop-words")
-    r.add_argument("--as-of", default=DEFAULT_AS_OF)
+    r.add_argument("--as-of", help="instant to score at; the current time by default")
     r.add_argument("--watermark-delay", default="1 hour")
     r.add_argument("--no-watermark", action="store_true")
     r.set_defaults(func=_refresh)
@@ -72,7 +90,7 @@ def main(argv=None) -> None:
     p.add_argument("--root", required=True)
     p.add_argument("--search-dir", required=True)
     p.add_argument("--details-dir", required=True)
-    p.add_argument("--topic-dir", required=True)
+    _topic_arguments(p)
     p.set_defaults(func=_publish)
 
     q = sub.add_parser("query", help="run one named job over a folder of tables")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 # The instant the shipped datasets are scored at.
 DEFAULT_AS_OF = "2026-12-01 00:00:00"
@@ -11,20 +11,6 @@ DEFAULT_AS_OF = "2026-12-01 00:00:00"
 # Dedup watermark: column and delay.  None turns the watermark off.
 DEFAULT_WATERMARK = ("published_at", "1 hour")
 
-# Salt buckets for the streaming silver dedup (see ``dedup_stream``).
-DEFAULT_SALT_BUCKETS = 8
-
-# Each table's name in the catalog and folder below the layout root.
-TABLES = (
-    "bronze_videos",
-    "silver_videos",
-    "valid_silver_videos",
-    "quarantine_videos",
-    "gold_trending_videos",
-    "gold_keywords",
-    "gold_hashtags",
-)
-
 
 @dataclass(frozen=True)
 class Layout:
@@ -57,10 +43,11 @@ class RefreshConfig:
     """One scheduled refresh: layout, scoring instant and stream settings."""
 
     layout: Layout
-    as_of: str | dt.datetime = DEFAULT_AS_OF
+    # The instant that videos are scored at; None is the time of the refresh.
+    as_of: str | dt.datetime | None = None
     watermark: tuple[str, str] | None = DEFAULT_WATERMARK
     # Two-stage silver dedup: a popular video's rows spread over this many
-    # tasks before the per-video dedup.  None or 1 runs a single stage.
-    dedup_salt_buckets: int | None = DEFAULT_SALT_BUCKETS
+    # tasks before the per-video dedup.  None takes the shuffle partitions, 1
+    # runs a single stage.
+    dedup_salt_buckets: int | None = None
     top_n_keywords: int = 3
-    extra: dict = field(default_factory=dict)

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clipstream.functions.text import clean_channel, clean_title
 from clipstream.functions.times import instant, parse_utc_timestamp
@@ -26,9 +27,19 @@ def parse_messages(messages: DataFrame, value: str = "value") -> DataFrame:
 
     One row per message.  Unparseable, empty, NULL or off-schema payloads give
     a row of NULLs; a counter that is not a JSON integer is NULL on its own.
+
+    The parser stops after the first value it can read, so each payload is
+    parsed as the first of two array elements: anything after it changes the
+    array and makes the payload unparseable.
     """
-    parsed = F.from_json(F.col(value).cast("string"), EVENT_SCHEMA)
-    return messages.select(parsed.alias("event")).select("event.*")
+    text = F.try_validate_utf8(F.col(value).cast("string"))
+    both = F.from_json(
+        F.concat(F.lit("["), text, F.lit(",{}]")),
+        T.ArrayType(EVENT_SCHEMA),
+        {"allowSingleQuotes": "false"},
+    )
+    rows = messages.select(both.alias("both"))
+    return rows.select(F.when(F.size("both") == 2, F.col("both")[0]).alias("event")).select("event.*")
 
 
 def require_key(df: DataFrame, key: str = "video_id") -> DataFrame:

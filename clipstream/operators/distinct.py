@@ -1,4 +1,4 @@
-"""Distinct counts per group: sketches for large groups, exact for small ones."""
+"""Approximate distinct counts per group, from one mergeable sketch each."""
 
 from __future__ import annotations
 
@@ -7,64 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clipstream.session import checkpoint_root
-from clipstream.sources.small import broadcast_if_small
-
-# Below this estimate a group is counted exactly: there one hash collision is
-# already a large relative error, while the exact count is cheap.
-EXACT_BELOW = 1000
-
-
-def _same_group(left: DataFrame, right: DataFrame, groups: Sequence[str]):
-    cond = None
-    for g in groups:
-        term = left[g].eqNullSafe(right[g])
-        cond = term if cond is None else cond & term
-    return cond
+# Base-2 logarithm of a sketch's buckets.  16 keeps the standard error near
+# 0.3%, and a sketch never takes more than 64 kB.
+SKETCH_BITS = 16
 
 
 def approx_distinct_counts(
-    rows: DataFrame,
-    groups: Sequence[str],
-    key: str,
-    rsd: float = 0.01,
-    exact_below: int = EXACT_BELOW,
-    name: str = "approx_count",
+    rows: DataFrame, groups: Sequence[str], key: str, name: str = "approx_count"
 ) -> DataFrame:
     """Per group (NULL is a group of its own), the number of distinct non-NULL ``key``.
 
-    Every group gets a HyperLogLog++ sketch (merged map-side, fixed size per
-    group, so a group holding most rows costs no more than any other).  Groups whose estimate is below ``exact_below`` are recounted
-    exactly from their own rows (a semi join on the small groups, then
-    distinct keys per group), so small counts carry no collision error; large
-    groups keep the sketch estimate, whose relative standard error is ``rsd``.
+    Sketches merge before the shuffle, so a group that holds most rows costs
+    no more than any other.  Small groups are counted by their hashes, which
+    is exact but for collisions.
     """
-    groups = list(groups)
-    checkpoint_root(rows.sparkSession)
-    # One row per group; checkpointed so the sketches are built once for both
-    # the choice of small groups and the final answer.
-    sketch = (
-        rows.groupBy(*groups)
-        .agg(F.approx_count_distinct(key, rsd).alias("_est"))
-        .checkpoint(eager=True)
-    )
-    small = sketch.filter(F.col("_est") < exact_below).select(*groups)
-    small_side = broadcast_if_small(small)
-    small_rows = rows.join(small_side, _same_group(rows, small_side, groups), "left_semi")
-    exact = (
-        small_rows.filter(F.col(key).isNotNull())
-        .select(*groups, key)
-        .distinct()
-        .groupBy(*groups)
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    exact = exact.select(*[F.col(g).alias(f"_g_{g}") for g in groups], "_exact")
-    cond = None
-    for g in groups:
-        term = sketch[g].eqNullSafe(exact[f"_g_{g}"])
-        cond = term if cond is None else cond & term
-    joined = sketch.join(exact, cond, "left")
-    value = F.when(F.col("_est") < exact_below, F.coalesce(F.col("_exact"), F.lit(0))).otherwise(
-        F.col("_est")
-    )
-    return joined.select(*groups, value.cast("double").alias(name))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(key, F.lit(SKETCH_BITS)))
+    return rows.groupBy(*groups).agg(F.coalesce(estimate, F.lit(0)).cast("double").alias(name))

@@ -8,13 +8,15 @@ responses simply give no rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipstream.functions.times import format_utc
 from clipstream.operators.clean import first_per_key
 from clipstream.operators.ranking import top_per_group
-from clipstream.schemas import DETAILS_BODY_SCHEMA, EVENT_FIELDS
+from clipstream.schemas import EVENT_FIELDS
 from clipstream.sources.small import broadcast_if_small
 
 FEED_COLUMNS = ("poll_id", "position", *EVENT_FIELDS)
@@ -24,11 +26,20 @@ FEED_COLUMNS = ("poll_id", "position", *EVENT_FIELDS)
 _DECIMAL_INTEGER = r"^\s*[+-]?[0-9]+\s*$"
 
 
-def search_items(body: Column | str) -> Column:
-    """The ``items`` array of a search body as variants; NULL unless the body
-    is a JSON object whose ``items`` is an array."""
+def response_items(body: Column | str) -> Column:
+    """The ``items`` array of a response body as variants.
+
+    NULL unless the whole body is one JSON object whose ``items`` is an array.
+    The parser stops after the first value it can read, so the body is parsed
+    as the first of two array elements: text after the object, or a second
+    object, then changes the array and is noticed.
+    """
     c = F.col(body) if isinstance(body, str) else body
-    return F.try_variant_get(F.try_parse_json(c), "$.items", "array<variant>")
+    parsed = F.try_parse_json(F.concat(F.lit("["), c, F.lit(",0]")))
+    alone = (F.try_variant_get(parsed, "$[1]", "string") == "0") & F.try_variant_get(
+        parsed, "$[2]", "variant"
+    ).isNull()
+    return F.when(alone, F.try_variant_get(parsed, "$[0].items", "array<variant>"))
 
 
 def string_video_id(item: Column) -> Column:
@@ -45,7 +56,7 @@ def search_hits(search: DataFrame) -> DataFrame:
     parsed as variants so the JSON type of the id can be checked.
     """
     items = search.select(
-        "poll_id", "niche", "fetched_at", F.posexplode(search_items("body")).alias("pos", "item")
+        "poll_id", "niche", "fetched_at", F.posexplode(response_items("body")).alias("pos", "item")
     )
     return items.select(
         "poll_id",
@@ -62,29 +73,31 @@ def counter(col: Column) -> Column:
     return F.coalesce(value, F.lit(0).cast("long"))
 
 
-def flatten_details(details: DataFrame, with_fetched_at: bool = False) -> DataFrame:
+def flatten_details(details: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One video event per details item, with the poll id and position.
 
     Text fields keep case and white space; counters default to 0; the
-    ingestion time is the response's fetch time as UTC text.  With
-    ``with_fetched_at`` the full-precision fetch time is kept as well.
+    ingestion time is the response's fetch time as UTC text.  An item without
+    the expected fields gives an event of NULLs and zeros.  Columns of
+    ``details`` named in ``keep`` are carried along.
     """
-    parsed = details.select(
-        "poll_id", "niche", "fetched_at", F.from_json("body", DETAILS_BODY_SCHEMA).alias("b")
+    items = details.select(
+        "poll_id", "niche", "fetched_at", *[c for c in keep if c != "fetched_at"],
+        F.posexplode(response_items("body")).alias("pos", "item"),
     )
-    items = parsed.select(
-        "poll_id", "niche", "fetched_at", F.posexplode(F.col("b.items")).alias("pos", "item")
-    )
-    keep = ["fetched_at"] if with_fetched_at else []
+
+    def text(path: str) -> Column:
+        return F.try_variant_get("item", path, "string")
+
     return items.select(
         "poll_id",
         (F.col("pos") + 1).cast("int").alias("position"),
-        F.col("item.id").alias("video_id"),
-        F.col("item.snippet.title").alias("title"),
-        F.col("item.snippet.channelTitle").alias("channel"),
-        F.col("item.snippet.publishedAt").alias("published_at"),
-        counter(F.col("item.statistics.viewCount")).alias("views"),
-        counter(F.col("item.statistics.likeCount")).alias("likes"),
+        text("$.id").alias("video_id"),
+        text("$.snippet.title").alias("title"),
+        text("$.snippet.channelTitle").alias("channel"),
+        text("$.snippet.publishedAt").alias("published_at"),
+        counter(text("$.statistics.viewCount")).alias("views"),
+        counter(text("$.statistics.likeCount")).alias("likes"),
         F.col("niche"),
         format_utc("fetched_at").alias("ingestion_time"),
         *keep,
@@ -133,7 +146,7 @@ def feed_events(search: DataFrame, details: DataFrame) -> DataFrame:
     within a poll by position.  First-seen per video is an aggregate, so the
     most popular video (returned by nearly every poll) combines map-side.
     """
-    events = flatten_details(details, with_fetched_at=True)
+    events = flatten_details(details, keep=["fetched_at"])
     kept = lookup_details(events, search_hits(search))
     first = first_event_per_video(kept, ["fetched_at", "poll_id", "position"])
     return first.select("poll_id", *EVENT_FIELDS)

@@ -20,6 +20,8 @@ from clipstream.sources.small import broadcast_if_small
 
 TOP_N = 3
 SCORE_DECIMALS = 4
+# Keys that the videos of one word are spread over.
+WORD_SALTS = 16
 
 
 def title_word_rows(videos: DataFrame, stop_words: DataFrame | None, text: str = "title") -> DataFrame:
@@ -53,16 +55,19 @@ def tfidf_scores(videos: DataFrame, stop_words: DataFrame | None, text: str = "t
     """``(video_id, keyword, score)`` for every distinct word of every title.
 
     Document frequencies come from a map-side-combined ``groupBy(keyword)``.
-    The join of term counts to document frequencies is keyed by word, so a
-    very common word is a hot key; AQE's skew-join handling splits that
-    partition at runtime, and broadcasts the frequency side when its measured
-    size is small.  N is a scalar subquery over the videos, not a cross join.
+    A very common word is a hot key in the join of term counts to document
+    frequencies, so it is joined on word and salt: the videos of a word spread
+    over ``WORD_SALTS`` keys, and each frequency row is repeated for them.
+    N is a scalar subquery over the videos, not a cross join.
     """
     tf = term_counts(videos, stop_words, text)
     df = tf.groupBy("keyword").agg(F.count(F.lit(1)).alias("df"))
     n_videos = videos.select(F.count(F.lit(1)).cast("double")).scalar()
     idf = F.ln((F.lit(1.0) + n_videos) / (F.lit(1.0) + F.col("df").cast("double"))) + F.lit(1.0)
-    return tf.join(df, "keyword").select(
+    salts = F.explode(F.sequence(F.lit(0), F.lit(WORD_SALTS - 1)))
+    salt = F.pmod(F.xxhash64("video_id"), F.lit(WORD_SALTS)).cast("int")
+    salted = tf.withColumn("salt", salt).join(df.withColumn("salt", salts), ["keyword", "salt"])
+    return salted.select(
         "video_id",
         "keyword",
         F.round(F.col("tf").cast("double") * idf, SCORE_DECIMALS).alias("score"),
@@ -87,22 +92,6 @@ def tfidf_keywords(
     return top_keywords(tfidf_scores(videos, stop_words, text), top_n)
 
 
-def extract_keywords(
-    videos: DataFrame,
-    stop_words: DataFrame | None,
-    scorer=None,
-    top_n: int = TOP_N,
-    text: str = "title",
-) -> DataFrame:
-    """``(video_id, keyword)`` rows: each title's ``top_n`` keywords under ``scorer``.
-
-    ``scorer(videos, stop_words, text)`` returns ``(video_id, keyword, score)``
-    for every candidate; TF-IDF is the default.  Scores are dropped.
-    """
-    scored = (scorer or tfidf_scores)(videos, stop_words, text)
-    return top_keywords(scored, top_n).select("video_id", "keyword")
-
-
 def join_keywords(keywords: DataFrame, trending: DataFrame) -> DataFrame:
     """Keyword rows joined to their video's trend row (inner: no keyword, no row)."""
     return keywords.select("video_id", "keyword").join(trending, "video_id")

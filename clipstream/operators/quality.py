@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clipstream.schemas import EXPECTATION_SCHEMA, QUARANTINE_SCHEMA, SILVER_COLUMNS
+from clipstream.schemas import EXPECTATION_SCHEMA, QUARANTINE_SCHEMA
 from clipstream.sources.small import broadcast_if_small
 
 
@@ -166,7 +166,3 @@ def unseen_rejections(new_rows: DataFrame, stored: DataFrame) -> DataFrame:
 def conform(df: DataFrame, schema=QUARANTINE_SCHEMA) -> DataFrame:
     """Select and cast ``df`` to ``schema``'s columns."""
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-
-
-def silver_columns(df: DataFrame) -> DataFrame:
-    return df.select(*SILVER_COLUMNS)

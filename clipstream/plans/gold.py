@@ -200,7 +200,7 @@ def refresh_gold(
         spark, scoring.score_trends(valid, as_of).select(*TRENDING_SCHEMA.fieldNames()),
         layout, "gold_trending_videos",
     )
-    top = K.tfidf_keywords(valid, stop_words, top_n)
+    top = K.tfidf_keywords(trending, stop_words, top_n)
     metrics = overwrite_and_read(
         spark, K.keyword_metrics(top, trending).select(*KEYWORD_METRICS_SCHEMA.fieldNames()),
         layout, "gold_keywords",

@@ -14,6 +14,8 @@ overwrites rewrite the same rows.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clipstream.config import RefreshConfig
@@ -22,7 +24,7 @@ from clipstream.plans.validate import stored_valid, validate_silver_rows
 from clipstream.sources.tables import ensure_database
 from clipstream.sources.topic import Topic
 from clipstream.streaming.bronze import BRONZE, ingest_bronze
-from clipstream.streaming.silver import SILVER, refine_silver
+from clipstream.streaming.silver import SILVER, default_salt_buckets, refine_silver
 
 
 def run_refresh(
@@ -33,16 +35,18 @@ def run_refresh(
 ) -> dict[str, object]:
     """Run every stage once; returns progress reports and the stored tables."""
     layout = config.layout
+    as_of = config.as_of or dt.datetime.now(dt.timezone.utc)
+    buckets = config.dedup_salt_buckets or default_salt_buckets(spark)
     if layout.database:
         ensure_database(spark, layout.database, layout.database_location)
     bronze_progress = ingest_bronze(spark, topic, layout)
     silver_progress = refine_silver(
-        spark, layout.path(BRONZE), layout, config.watermark, salt_buckets=config.dedup_salt_buckets
+        spark, layout.path(BRONZE), layout, config.watermark, salt_buckets=buckets
     )
     silver = spark.read.format(layout.fmt).load(layout.path(SILVER))
     validated = validate_silver_rows(spark, silver, layout)
     gold = refresh_gold(
-        spark, stored_valid(spark, layout), stop_words, layout, config.as_of, config.top_n_keywords
+        spark, stored_valid(spark, layout), stop_words, layout, as_of, config.top_n_keywords
     )
     return {
         "bronze_progress": bronze_progress,

@@ -79,17 +79,16 @@ def audit_bronze_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.label_errors(rows)
 
 
-def approx_distinct_videos(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct videos per niche and UTC ingestion day.
 
-    HyperLogLog++ sketches merge map-side, so the cost per group is fixed
-    however many snapshots a niche or day holds; groups with small estimates
-    are recounted exactly, where a single hash collision would matter.
+    One sketch per group, merged map-side, so the cost per group is fixed
+    however many snapshots a niche or day holds.
     """
     rows = clean_rows(bronze(spark, data_dir)).select(
         "niche", utc_date("ingestion_time").alias("day"), "video_id"
     )
-    return approx_distinct_counts(rows, ["niche", "day"], "video_id", rsd, name="approx_videos")
+    return approx_distinct_counts(rows, ["niche", "day"], "video_id", name="approx_videos")
 
 
 def quarantine_trend(spark: SparkSession, data_dir: str) -> DataFrame:

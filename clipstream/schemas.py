@@ -83,10 +83,6 @@ METRIC_FIELDS = [
 
 TRENDING_SCHEMA = T.StructType(SILVER_SCHEMA.fields + METRIC_FIELDS)
 
-VIDEO_KEYWORD_SCHEMA = T.StructType(
-    [T.StructField("video_id", T.StringType()), T.StructField("keyword", T.StringType())]
-)
-
 KEYWORD_METRICS_SCHEMA = T.StructType(
     [
         T.StructField("keyword", T.StringType()),
@@ -120,51 +116,6 @@ RESPONSE_SCHEMA = T.StructType(
     ]
 )
 
-# The parts of a details response body that are read.  Counters arrive as
-# decimal strings.
-DETAILS_BODY_SCHEMA = T.StructType(
-    [
-        T.StructField(
-            "items",
-            T.ArrayType(
-                T.StructType(
-                    [
-                        T.StructField("id", T.StringType()),
-                        T.StructField(
-                            "snippet",
-                            T.StructType(
-                                [
-                                    T.StructField("publishedAt", T.StringType()),
-                                    T.StructField("title", T.StringType()),
-                                    T.StructField("channelTitle", T.StringType()),
-                                ]
-                            ),
-                        ),
-                        T.StructField(
-                            "statistics",
-                            T.StructType(
-                                [
-                                    T.StructField("viewCount", T.StringType()),
-                                    T.StructField("likeCount", T.StringType()),
-                                ]
-                            ),
-                        ),
-                    ]
-                )
-            ),
-        )
-    ]
-)
-
-FEED_EVENT_SCHEMA = T.StructType(
-    [
-        T.StructField("poll_id", T.LongType()),
-        T.StructField("position", T.IntegerType()),
-    ]
-    + EVENT_SCHEMA.fields
-)
-
-
 def ddl(schema: T.StructType) -> str:
     """Column list for CREATE TABLE, e.g. ``video_id STRING, views BIGINT``."""
     return ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in schema.fields)

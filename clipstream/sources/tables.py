@@ -41,15 +41,22 @@ def read_table_stream(
 ) -> DataFrame:
     """Stream the rows appended to a table folder.
 
-    ``file_name`` restricts the scan to matching files of the folder (a glob),
-    for folders that hold several tables side by side.
+    ``file_name`` names one table of a folder that holds several side by side;
+    it may be a single file or a folder of part files.
     """
     reader = spark.readStream.format(fmt).schema(schema)
-    if file_name:
-        reader = reader.option("pathGlobFilter", file_name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(path)
+    return reader.load(stream_path(path, file_name))
+
+
+def stream_path(path: str, file_name: str | None) -> str:
+    """Where a file stream finds a table.
+
+    A stream takes the path of a single file only as a pattern; the same
+    pattern matches a folder of part files.
+    """
+    return f"{path.rstrip('/')}/{file_name}*" if file_name else path
 
 
 def overwrite_table(

@@ -16,51 +16,40 @@ from clipstream.config import Layout
 from clipstream.operators.feed import (
     encode_messages,
     flatten_details,
-    search_items,
+    response_items,
     string_video_id,
 )
-from clipstream.schemas import RESPONSE_SCHEMA
+from clipstream.schemas import EVENT_FIELDS, RESPONSE_SCHEMA
 from clipstream.sources.tables import read_table_stream
 from clipstream.sources.topic import FileTopic, KafkaTopic, Topic
 from clipstream.streaming.runs import run_available
+from clipstream.streaming.silver import dedup_stream, default_salt_buckets
 
 FEED = "feed_publisher"
 
 
 def search_id_lists(search: DataFrame) -> DataFrame:
-    """``(hit_poll_id, hit_fetched_at, hit_ids)``: the ids each search listed."""
-    ids = F.transform(search_items("body"), string_video_id)
+    """``(hit_poll_id, hit_ids)``: the ids each search listed."""
+    ids = F.transform(response_items("body"), string_video_id)
     return search.select(
         F.col("poll_id").alias("hit_poll_id"),
-        F.col("fetched_at").alias("hit_fetched_at"),
         F.filter(ids, lambda x: x.isNotNull()).alias("hit_ids"),
     )
 
 
 def feed_message_stream(
-    search: DataFrame, details: DataFrame, join_window: str | None = None
+    search: DataFrame, details: DataFrame, salt_buckets: int | None = None
 ) -> DataFrame:
     """Messages to publish, each video once, from two response streams.
 
-    Without ``join_window`` the join keeps every response in state, so a
-    details row finds its search row however late either lands; with it
-    (e.g. ``"1 hour"``) both sides are watermarked on their fetch time and a
-    match must fall within the window, which bounds the join state.
+    Whole responses are joined per poll and taken apart afterwards, so the
+    join keeps one state row for each response; it keeps them all, so a
+    details row finds its search row however late either lands.
     """
-    hits = search_id_lists(search)
-    events = flatten_details(details, with_fetched_at=True)
-    cond = (F.col("poll_id") == F.col("hit_poll_id")) & F.array_contains(
-        F.col("hit_ids"), F.col("video_id")
-    )
-    if join_window is not None:
-        hits = hits.withWatermark("hit_fetched_at", join_window)
-        events = events.withWatermark("fetched_at", join_window)
-        cond = cond & F.expr(
-            f"fetched_at BETWEEN hit_fetched_at - INTERVAL {join_window} "
-            f"AND hit_fetched_at + INTERVAL {join_window}"
-        )
-    joined = events.join(hits, cond, "inner")
-    return encode_messages(joined.dropDuplicates(["video_id"]))
+    pairs = details.join(search_id_lists(search), F.col("poll_id") == F.col("hit_poll_id"))
+    events = flatten_details(pairs, keep=["hit_ids"]).filter("array_contains(hit_ids, video_id)")
+    events = events.select(*EVENT_FIELDS)
+    return encode_messages(dedup_stream(events, "video_id", None, salt_buckets))
 
 
 def publish_feed(
@@ -71,12 +60,11 @@ def publish_feed(
     layout: Layout,
     search_file: str | None = None,
     details_file: str | None = None,
-    join_window: str | None = None,
 ) -> list[dict]:
     """Drain newly landed responses and publish their new videos to ``topic``."""
     search = read_table_stream(spark, search_path, RESPONSE_SCHEMA, "parquet", search_file)
     details = read_table_stream(spark, details_path, RESPONSE_SCHEMA, "parquet", details_file)
-    messages = feed_message_stream(search, details, join_window)
+    messages = feed_message_stream(search, details, default_salt_buckets(spark))
     writer = messages.writeStream.outputMode("append").option(
         "checkpointLocation", layout.checkpoint(FEED)
     )

@@ -92,3 +92,10 @@ def test_drop_reason_counts_laws(spark):
     ]
     out = dict(clean.drop_reason_counts(_bronze(spark, rows)).collect())
     assert out == {"null_video_id": 1, "bad_views": 1, "bad_likes": 1, "kept": 2, "duplicate": 1}
+
+
+def test_time_text_with_a_trailing_line_feed_is_no_time(spark):
+    from clipstream.functions.times import parse_utc_timestamp
+
+    df = spark.createDataFrame([("2026-01-01T00:00:00Z",), ("2026-01-01T00:00:00Z\n",), ("2026-01-01 00:00:00\n",)], "t string")
+    assert [r[0] is None for r in df.select(parse_utc_timestamp("t")).collect()] == [False, True, True]

@@ -95,3 +95,25 @@ def test_search_hits_need_string_ids(spark):
     bodies = ['{"items": [{"id": {"videoId": 12}}, {"id": {"videoId": "ok"}}, null, {"id": "x"}]}', '{"items": {"a": 1}}', "[1, 2]"]
     got = [(r.position, r.video_id) for r in feed.search_hits(_responses(spark, bodies)).collect()]
     assert got == [(2, "ok")]
+
+
+def test_only_whole_json_objects_are_responses(spark):
+    # Made-up bodies: valid JSON with something wrong around or inside it.
+    good = _details_body(_item("a"))
+    bodies = [good + " ", good + " xyz", good + good, good + "," + good, good + "],[1", "[" + good + "]",
+              good.replace('"', "'"), "", None, '{"items": {"id": "x"}}', '{"items": ["s", {"id": "z"}, null]}']
+    got = [(r.poll_id, r.position, r.video_id) for r in feed.flatten_details(_responses(spark, bodies)).collect()]
+    assert sorted(got, key=str) == [(0, 1, "a"), (10, 1, None), (10, 2, "z"), (10, 3, None)]
+    search = _search_body("a")
+    hits = feed.search_hits(_responses(spark, [search, search + " xyz", search + search, search.replace('"', "'")]))
+    assert [(r.poll_id, r.video_id) for r in hits.collect()] == [(0, "a")]
+
+
+def test_only_whole_json_objects_are_messages(spark):
+    # Made-up payloads, some deliberately corrupted.
+    good = b'{"video_id": "a", "title": "T", "views": "7", "likes": 3, "extra": {"x": 1}}'
+    bad = [good + b" xyz", good + good, good + b"," + good, good + b"],[1", good.replace(b'"', b"'"), good[:-1], b"", None,
+           good.replace(b"T", b"\xff\xfe"), b'{"message": "hello"}', b"[" + good + b"]", b"7"]
+    rows = parse_messages(spark.createDataFrame([(v,) for v in [good, *bad]], "value binary")).collect()
+    assert (rows[0].video_id, rows[0].title, rows[0].views, rows[0].likes) == ("a", "T", None, 3)
+    assert all(v is None for r in rows[1:] for v in r) and len(rows) == len(bad) + 1

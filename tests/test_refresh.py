@@ -2,7 +2,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from clipstream.config import Layout, RefreshConfig
+from clipstream.config import DEFAULT_AS_OF, Layout, RefreshConfig
 from clipstream.operators.clean import clean_snapshots, parse_messages
 from clipstream.operators.quality import label_errors
 from clipstream.plans.refresh import run_refresh
@@ -21,7 +21,7 @@ def _snapshot(spark, layout):
 def test_refresh_from_empty_then_rerun_changes_nothing(spark, data_root, tmp_path):
     data_dir = os.path.join(data_root, "sf0.001")
     layout = Layout(str(tmp_path / "lake"), database="refresh_test")
-    config = RefreshConfig(layout=layout)
+    config = RefreshConfig(layout=layout, as_of=DEFAULT_AS_OF)
     topic = FileTopic(data_dir, "video_messages.parquet")
     stops = load_table(spark, data_dir, "stop_words")
     run_refresh(spark, config, topic, stops)

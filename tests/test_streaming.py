@@ -121,16 +121,42 @@ def test_no_watermark_key_set_does_not_depend_on_batching(spark, tmp_path):
     assert keys_one == keys_many == sorted({r[0] for r in rows})
 
 
-def test_feed_stream_with_join_window(spark, tmp_path):
+def test_tables_of_several_files_stream_whole(spark, tmp_path):
+    folder = str(tmp_path / "tables")
+    rows = [_event(f"k{i}", "10:00:00") for i in range(30)]
+    spark.createDataFrame(rows, EVENT_SCHEMA).repartition(3).write.parquet(f"{folder}/snapshots.parquet")
+    _messages(spark, 0, 30, 0).repartition(3).write.parquet(f"{folder}/messages.parquet")
     layout = Layout(str(tmp_path / "lake"), database=None)
-    search_dir, details_dir = str(tmp_path / "search"), str(tmp_path / "details")
-    topic = FileTopic(str(tmp_path / "out"))
-    t = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
-    item = {"id": "a", "snippet": {"title": "a"}, "statistics": {"viewCount": "1"}}
-    spark.createDataFrame([(1, "n", t, _body([{"id": {"videoId": "a"}}]))], RESPONSE_SCHEMA).write.parquet(search_dir)
-    spark.createDataFrame([(1, "n", t + dt.timedelta(seconds=2), _body([item]))], RESPONSE_SCHEMA).write.parquet(details_dir)
-    publish_feed(spark, search_dir, details_dir, topic, layout, join_window="1 hour")
-    assert [r.key for r in spark.read.parquet(topic.path).collect()] == [b"a"]
+    refine_silver(spark, folder, layout, None, bronze_file="snapshots.parquet")
+    assert spark.read.parquet(layout.path(SILVER)).count() == 30
+    ingest_bronze(spark, FileTopic(folder, "messages.parquet"), layout)
+    assert spark.read.parquet(layout.path(BRONZE)).count() == 30
+
+
+def test_progress_covers_more_batches_than_spark_remembers(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    rows = [_event(f"k{i}", "10:00:00") for i in range(40)]
+    spark.createDataFrame(rows, EVENT_SCHEMA).repartition(40).write.parquet(landing)
+    files = len(list((tmp_path / "landing").glob("*.parquet")))
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "15")
+    try:
+        layout = Layout(str(tmp_path / "lake"), database=None)
+        progress = refine_silver(spark, landing, layout, None, max_files_per_trigger=1)
+    finally:
+        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+    assert files > 15 and len(progress) >= files
+    assert sum(b[2] for b in batch_summaries(progress)) == 40
+
+
+def test_rows_sent_again_add_no_state(spark, tmp_path):
+    landing, sizes = str(tmp_path / "landing"), []
+    layout = Layout(str(tmp_path / "lake"), database=None)
+    rows = [("a", f"t{i}", "c", "2024-01-01T12:00:00Z", i, 1, "n", "2024-01-01 00:00:00") for i in range(40)]
+    for _ in range(2):
+        spark.createDataFrame(rows, EVENT_SCHEMA).write.mode("append").parquet(landing)
+        last = refine_silver(spark, landing, layout, None, salt_buckets=4)[-1]
+        sizes.append([op["numRowsTotal"] for op in last["stateOperators"]])
+    assert sizes[0] == sizes[1]
 
 
 def test_salted_dedup_gives_the_same_runs(spark, tmp_path):
