@@ -57,10 +57,10 @@ def _publish(args) -> None:
 
 
 def _query(args) -> None:
-    from clipstream.plans import feed, gold, silver, streams
+    from clipstream.plans import feed, gold, reports, silver, streams
 
     spark = build_session("clipstream-query")
-    for module in (silver, gold, feed, streams):
+    for module in (silver, gold, feed, streams, reports):
         if hasattr(module, args.name):
             df = getattr(module, args.name)(spark, args.data_dir)
             if args.out:

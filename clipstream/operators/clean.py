@@ -22,10 +22,12 @@ COUNTERS = ("views", "likes")
 TIME_COLUMNS = ("published_at", "ingestion_time")
 
 
-def parse_messages(messages: DataFrame, value: str = "value") -> DataFrame:
+def parse_messages(
+    messages: DataFrame, value: str = "value", keep: Sequence[str] = ()
+) -> DataFrame:
     """Decode each message's JSON value into the eight event fields.
 
-    One row per message.  Unparseable, empty, NULL or off-schema payloads give
+    One row per message; columns of ``messages`` named in ``keep`` go first.  Unparseable, empty, NULL or off-schema payloads give
     a row of NULLs; a counter that is not a JSON integer is NULL on its own.
 
     The parser stops after the first value it can read, so each payload is
@@ -38,8 +40,9 @@ def parse_messages(messages: DataFrame, value: str = "value") -> DataFrame:
         T.ArrayType(EVENT_SCHEMA),
         {"allowSingleQuotes": "false"},
     )
-    rows = messages.select(both.alias("both"))
-    return rows.select(F.when(F.size("both") == 2, F.col("both")[0]).alias("event")).select("event.*")
+    event = F.when(F.size("both") == 2, F.col("both")[0]).alias("event")
+    rows = messages.select(*keep, both.alias("both"))
+    return rows.select(*keep, event).select(*keep, "event.*")
 
 
 def require_key(df: DataFrame, key: str = "video_id") -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from clipstream.plans import feed, gold, oracle, silver, streams
+from clipstream.plans import feed, gold, oracle, reports, silver, streams
 from tests.helpers import assert_same_rows, duck, duck_rows, scale_dir, spark_rows
 
 JOBS = {
@@ -36,6 +36,11 @@ JOBS = {
     "quarantine_trend": silver.quarantine_trend,
     "channel_growth": silver.channel_growth,
     "keyword_trend_scores": gold.keyword_trend_scores,
+    "niche_share_by_day": reports.niche_share_by_day,
+    "daily_view_gains": reports.daily_view_gains,
+    "publish_slots": reports.publish_slots,
+    "related_hashtags": reports.related_hashtags,
+    "chart_moves": reports.chart_moves,
     "search_hits": feed.search_hits,
     "flatten_details": feed.flatten_details,
     "details_for_hits": feed.details_for_hits,
