@@ -24,6 +24,10 @@ TRAIN_ROWS = 12_000
 FEATURES = 400
 # A word must be in this many sampled documents to become a feature.
 MIN_DOCS = 5
+# ... and its toxic documents this many standard deviations above their share.
+MIN_SURPRISE = 4
+# Words that add less than this to the log odds are left out.
+MIN_WEIGHT = 0.5
 
 # Word lists that vote for toxic when a text holds one of their words.
 LEXICONS: dict[str, frozenset[str]] = {
@@ -120,14 +124,18 @@ class ToxicityModel:
 
 
 def fit_linear(x: np.ndarray, chance: np.ndarray, steps: int = 300) -> tuple[np.ndarray, float]:
-    """Logistic regression on soft labels with a small L2 penalty."""
+    """Logistic regression on soft labels with a small L2 penalty.
+
+    Words can only add evidence: a negative weight on common words would add
+    up over a long text and hide an insult.
+    """
     weight, bias = np.zeros(x.shape[1]), float(np.log((chance.mean() + 1e-3) / (1 - chance.mean() + 1e-3)))
     speed, turn = np.zeros_like(weight), 0.0
     for _ in range(steps):
         error = 1 / (1 + np.exp(-np.clip(x @ weight + bias, -30, 30))) - chance
-        slope = x.T @ error / len(x) + 1e-4 * weight
+        slope = x.T @ error / len(x) + 1e-6 * weight
         speed, turn = 0.9 * speed - 2.0 * slope, 0.9 * turn - 0.5 * error.mean()
-        weight, bias = weight + speed, bias + turn
+        weight, bias = np.maximum(weight + speed, 0), bias + turn
     return weight, bias
 
 
@@ -155,16 +163,16 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> Toxicit
     posterior = docs.sparkSession.createDataFrame(
         pd.DataFrame({"votes": patterns["votes"], "chance": chance})
     )
-    # The words whose documents are most clearly on one side.
+    # The words that toxic documents hold far more often than chance would have it.
     judged = stored(voted.join(F.broadcast(posterior), "votes").select("doc_id", "words", "chance"))
     mean = judged.agg(F.avg("chance")).first()[0]
     n = F.count(F.lit(1))
-    surprise = F.abs(F.sum("chance") - n * mean) / F.sqrt(n)
+    surprise = (F.sum("chance") - n * mean) / F.sqrt(n * max(mean * (1 - mean), 1e-9))
     chosen = (
         judged.select("chance", F.explode("words").alias("word"))
         .groupBy("word")
         .agg(n.alias("n"), surprise.alias("surprise"))
-        .filter(F.col("n") >= MIN_DOCS)
+        .filter((F.col("n") >= MIN_DOCS) & (F.col("surprise") > MIN_SURPRISE))
         .orderBy(F.desc("surprise"), "word")
         .limit(FEATURES)
     )
@@ -177,8 +185,11 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> Toxicit
     x = np.zeros((len(rows_), len(names)), np.float32)
     for i, row in enumerate(rows_):
         x[i, np.array(row["found"], int) - 1] = 1
-    weight, bias = fit_linear(x, np.array([row["chance"] for row in rows_]))
-    return ToxicityModel(dict(zip(names, weight.tolist(), strict=True)), bias)
+    chance = np.array([row["chance"] for row in rows_])
+    kept = np.flatnonzero(fit_linear(x, chance)[0] >= MIN_WEIGHT)
+    # The few words that matter are fitted again, alone and for longer.
+    weight, bias = fit_linear(x[:, kept], chance, steps=5000)
+    return ToxicityModel({names[k]: w for k, w in zip(kept, weight.tolist(), strict=True)}, bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
