@@ -3,14 +3,15 @@
 Many weak voters (word lists, patterns, the annotators' labels) mark a sample
 of documents.  A generative model of the votes estimates how accurate each
 voter is and which voters repeat each other, without taking any of them for
-the truth.  Its posterior labels train a linear classifier on words, which then
-scores every document, also where no voter speaks.
+the truth.  Its posterior labels train a linear classifier on words and word
+stems, which then scores every document, also where no voter speaks.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -28,6 +29,12 @@ MIN_DOCS = 5
 MIN_SURPRISE = 4
 # Words that add less than this to the log odds are left out.
 MIN_WEIGHT = 0.5
+# Inflected insults share a stem: the first letters of several words of a text.
+STEM_LETTERS = (4, 5, 6, 7)
+# A stem counts when more than one in so many words are different words with it.
+STEM_EVERY = 300
+# How often annotators miss a toxic document, and how often they mark a clean one.
+ANNOTATOR_MISSES, ANNOTATOR_ERRS = 0.05, 0.01
 
 # Word lists that vote for toxic when a text holds one of their words.
 LEXICONS: dict[str, frozenset[str]] = {
@@ -51,6 +58,21 @@ def words_of(text: str | None) -> set[str]:
     return set(_WORD.findall((text or "").lower()))
 
 
+def terms_of(text: str | None, letters: Iterable[int] = STEM_LETTERS) -> set[str]:
+    """The text's words and its frequent stems, which end in ``*``.
+
+    A stem needs two different words that go on after it.  ``letters`` are the
+    lengths of stems to look for.
+    """
+    found = _WORD.findall((text or "").lower())
+    words = set(found)
+    stems = set()
+    for n in letters:
+        begins = Counter([word[:n] for word in words if len(word) > n])
+        stems |= {f"{b}*" for b, k in begins.items() if k > 1 and STEM_EVERY * k > len(found)}
+    return words | stems
+
+
 def votes(text: str | None, words: set[str], label: int) -> int:
     """One bit for each of ``VOTERS`` that marks the text as toxic.
 
@@ -74,11 +96,16 @@ class LabelModel:
     prior: float
 
     def posterior(self, marks: np.ndarray) -> np.ndarray:
-        """The chance of toxic for rows of votes; repeated evidence counts less."""
+        """The chance of toxic for rows of votes; repeated evidence counts less.
+
+        Where no list or pattern finds anything, they may not know the text's
+        language: all abstain, and the annotator, who comes last, decides alone.
+        """
         says = np.where(
             marks, np.log(self.toxic / self.clean), np.log((1 - self.toxic) / (1 - self.clean))
         )
-        odds = says @ self.weight + np.log(self.prior / (1 - self.prior))
+        heard = marks[:, :-1].any(axis=1)
+        odds = np.where(heard, says @ self.weight, says[:, -1]) + np.log(self.prior / (1 - self.prior))
         return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
 
 
@@ -86,19 +113,23 @@ def fit_label_model(marks: np.ndarray, counts: np.ndarray, rounds: int = 60) ->
     """Estimates accuracies and correlations of voters from vote patterns.
 
     ``marks`` has one row for each distinct pattern, ``counts`` its documents.
-    Expectation maximisation starts from the share of voters that agree.  A
-    voter's weight is one over the sum of its correlations with all voters
-    among documents of one class, so copies of a voter share one vote.
+    The annotator, who comes last, has given error rates and sets the share of
+    toxic documents; this says which class is which.  Expectation maximisation
+    finds the rates of all other voters.  A voter's weight is one over the sum
+    of its correlations with all voters among documents of one class, so copies
+    of a voter share one vote.
     """
     voters, total = marks.shape[1], counts.sum()
-    model = LabelModel(np.full(voters, 0.5), np.full(voters, 0.02), np.ones(voters), 0.1)
+    prior = float(np.clip(counts @ marks[:, -1] / total, 0.01, 0.5))
+    model = LabelModel(np.full(voters, 0.5), np.full(voters, 0.02), np.ones(voters), prior)
+    model.toxic[-1], model.clean[-1] = 1 - ANNOTATOR_MISSES, ANNOTATOR_ERRS
     for _ in range(rounds):
         chance = model.posterior(marks)
         toxic, clean = counts * chance, counts * (1 - chance)
         model.toxic = np.clip((toxic @ marks + 0.5) / (toxic.sum() + 1), 1e-4, 1 - 1e-4)
         # A voter that marks toxic documents less often than clean ones says nothing.
         model.clean = np.clip((clean @ marks + 0.01) / (clean.sum() + 1), 1e-4, model.toxic)
-        model.prior = float(np.clip(toxic.sum() / total, 0.01, 0.5))
+        model.toxic[-1], model.clean[-1] = 1 - ANNOTATOR_MISSES, ANNOTATOR_ERRS
         related = np.zeros((voters, voters))
         for share, mean in ((toxic, model.toxic), (clean, model.clean)):
             off = marks - mean
@@ -112,13 +143,14 @@ def fit_label_model(marks: np.ndarray, counts: np.ndarray, rounds: int = 60) ->
 
 @dataclass
 class ToxicityModel:
-    """A linear classifier on the presence of words."""
+    """A linear classifier on the presence of words and stems."""
 
     weights: dict[str, float] = field(default_factory=dict)
     bias: float = -2.0
 
     def score(self, text: str | None) -> float:
-        found = words_of(text) & self.weights.keys()
+        letters = {len(term) - 1 for term in self.weights if term.endswith("*")}
+        found = terms_of(text, letters) & self.weights.keys()
         total = self.bias + sum(self.weights[w] for w in sorted(found))
         return float(1 / (1 + np.exp(-np.clip(total, -30, 30))))
 
@@ -133,7 +165,7 @@ def fit_linear(x: np.ndarray, chance: np.ndarray, steps: int = 300) -> tuple[np.
     speed, turn = np.zeros_like(weight), 0.0
     for _ in range(steps):
         error = 1 / (1 + np.exp(-np.clip(x @ weight + bias, -30, 30))) - chance
-        slope = x.T @ error / len(x) + 1e-6 * weight
+        slope = x.T @ error / len(x) + 1e-4 * weight
         speed, turn = 0.9 * speed - 2.0 * slope, 0.9 * turn - 0.5 * error.mean()
         weight, bias = np.maximum(weight + speed, 0), bias + turn
     return weight, bias
@@ -144,14 +176,14 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> Toxicit
 
     ``labels`` has doc_id and ``toxic`` (0 or 1).  The driver sees one count
     for each vote pattern and, for each sampled document, its few feature
-    words.  Without labelled documents every score is that of the bias.
+    words and stems.  Without labelled documents every score is that of the bias.
     """
 
     @F.pandas_udf("votes int, words array<string>")
     def vote(texts: pd.Series, label: pd.Series) -> pd.DataFrame:
         words = [words_of(t) for t in texts]
         marks = [votes(t, w, y) for t, w, y in zip(texts, words, label, strict=True)]
-        return pd.DataFrame({"votes": marks, "words": [sorted(w) for w in words]})
+        return pd.DataFrame({"votes": marks, "words": [sorted(terms_of(t)) for t in texts]})
 
     sample = labelled_sample(docs, labels, "toxic", rows)
     voted = stored(sample.select("doc_id", vote("text", F.col("label").cast("int")).alias("v")).select("doc_id", "v.*"))

@@ -118,12 +118,35 @@ def test_toxicity_learns_words_that_no_voter_knows(spark, labelled):
     assert toxicity.train(docs, labelled.limit(0)).weights == {}
 
 
+def test_toxicity_learns_stems_of_insults_in_other_languages(spark):
+    """Made-up inflected insults: no list knows them, and no word of them is frequent."""
+    rng, rows = random.Random(5), []
+    for i in range(600):
+        words = prose(rng, "bb", rng.randrange(40, 120)).split()
+        if i % 6 == 0:
+            words[10:10] = ["grobian" + prose(rng, "bb", 1) for _ in range(4)]
+        elif i % 6 == 1:
+            words[10:10] = ["grobianisch"]  # one such word is no evidence
+        rows.append((i, " ".join(words), int(i % 6 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scored = toxicity.score_toxicity(docs, toxicity.train(docs, fold(docs, False))).filter("doc_id % 4 = 0")
+    assert scored.filter("(score >= 0.3) != (toxic = 1)").count() <= 3
+
+
+def test_stems_need_two_different_words():
+    assert toxicity.terms_of("Grobiane grobianisch", [6]) == {"grobiane", "grobianisch", "grobia*"}
+    assert toxicity.terms_of("grobiane grobiane grobia", [6]) == {"grobiane", "grobia"}
+    assert toxicity.terms_of("grobiane grobianisch " + "und " * 600, [6]) == {"grobiane", "grobianisch", "und"}
+    assert toxicity.terms_of(None) == toxicity.terms_of("") == set()
+
+
 def test_label_model_discounts_copies_of_a_voter():
     rng = np.random.default_rng(1)
     truth = rng.random(20_000) < 0.2
     votes = np.stack([np.where(truth, rng.random(20_000) < hit, rng.random(20_000) < 0.03) for hit in (0.9, 0.8, 0.7)], 1)
-    marks = np.column_stack([votes, votes[:, 2], votes[:, 2]])
+    annotator = np.where(truth, rng.random(20_000) < 0.95, rng.random(20_000) < 0.01)
+    marks = np.column_stack([votes, votes[:, 2], votes[:, 2], annotator])
     patterns, counts = np.unique(marks, axis=0, return_counts=True)
     model = toxicity.fit_label_model(patterns.astype(int), counts.astype(float))
-    assert np.allclose(model.toxic, [0.9, 0.8, 0.7, 0.7, 0.7], atol=0.08)
+    assert np.allclose(model.toxic[:5], [0.9, 0.8, 0.7, 0.7, 0.7], atol=0.08)
     assert model.weight[3] < 0.5 < model.weight[0]
