@@ -38,9 +38,13 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeats and leaves out documents so that sources meet their weights."""
-    copies = mixing.mix_sources(docs, MIX_WEIGHTS, MIX_SHARE).filter("copies > 0")
-    times = copies.select("doc_id", F.explode(F.array_repeat(F.lit(1), F.col("copies"))).alias("_copy"))
+    """Repeats and leaves out documents so that sources meet their weights.
+
+    Rows of the same id are taken equally often, as often as the luckiest.
+    """
+    mixed = mixing.mix_sources(docs, MIX_WEIGHTS, MIX_SHARE)
+    copies = mixed.groupBy("doc_id").agg(F.max("copies").alias("n")).filter("n > 0")
+    times = copies.select("doc_id", F.explode(F.array_repeat(F.lit(1), F.col("n"))).alias("_copy"))
     return docs.join(times, "doc_id").select(docs.columns)
 
 
