@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clipstream.config import Layout
 from clipstream.functions.times import instant
-from clipstream.operators import quality
+from clipstream.operators import clean, quality
 from clipstream.plans.store import overwrite_and_read
 from clipstream.schemas import QUARANTINE_SCHEMA, SILVER_COLUMNS
 from clipstream.sources.tables import append_rows, ensure_database, register_table, table_or_empty
@@ -17,6 +17,7 @@ from clipstream.sources.tables import append_rows, ensure_database, register_tab
 VALID = "valid_silver_videos"
 QUARANTINE = "quarantine_videos"
 EXPECTATIONS = "silver_expectations"
+RECOVERY = "quarantine_recovery"
 
 
 def append_quarantine(
@@ -68,6 +69,38 @@ def validate_silver_rows(
     return {"labelled": labelled, "report": report, "valid": valid, "quarantine": quarantine}
 
 
+def recover_quarantined(spark: SparkSession, snapshots: DataFrame, layout: Layout) -> DataFrame:
+    """Win back quarantined videos that have a snapshot which passes every rule.
+
+    Silver keeps a video's first snapshot only, so one faulty snapshot keeps
+    the video out of the valid table for good.  ``snapshots`` are all cleaned
+    snapshots.  Returns one row per quarantined video: its ``outcome`` and its
+    first passing snapshot.  ``valid`` videos are in the valid table already,
+    ``recovered`` ones are appended to it now, and ``waiting`` ones have no
+    passing snapshot.  Quarantine is not changed; a rerun appends nothing.
+    """
+    quarantine = table_or_empty(spark, layout.path(QUARANTINE), QUARANTINE_SCHEMA, layout.fmt)
+    ids = quarantine.filter("video_id IS NOT NULL").select("video_id").distinct()
+    passing = quality.valid_rows(quality.label_errors(snapshots.select(*SILVER_COLUMNS)))
+    # Reduced to one row per video before the join, so a popular video is not skewed.
+    first = clean.first_per_key(passing, "video_id", clean.silver_order())
+    known = stored_valid(spark, layout).select("video_id", F.lit(True).alias("_known"))
+    outcome = (
+        F.when(F.col("_known"), "valid")
+        .when(F.col("processed_time").isNotNull(), "recovered")
+        .otherwise("waiting")
+    )
+    checked = ids.join(first, "video_id", "left").join(known, "video_id", "left")
+    checked = checked.withColumn("outcome", outcome).drop("_known")
+    # Stored first: the outcomes depend on the valid table, which grows next.
+    checked = overwrite_and_read(spark, checked, layout, RECOVERY)
+    recovered = checked.filter("outcome = 'recovered'").select(*SILVER_COLUMNS)
+    append_rows(recovered, layout.path(VALID), layout.fmt)
+    if layout.database:
+        spark.catalog.refreshTable(layout.name(VALID))
+    return checked
+
+
 def stored_valid(spark: SparkSession, layout: Layout) -> DataFrame:
     return spark.read.format(layout.fmt).load(layout.path(VALID)).select(
         *[F.col(c) for c in SILVER_COLUMNS]

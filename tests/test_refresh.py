@@ -3,9 +3,10 @@ import os
 from pyspark.sql import functions as F
 
 from clipstream.config import DEFAULT_AS_OF, Layout, RefreshConfig
-from clipstream.operators.clean import clean_snapshots, parse_messages
+from clipstream.operators.clean import clean_snapshots, parse_messages, silver_dedup
 from clipstream.operators.quality import label_errors
 from clipstream.plans.refresh import run_refresh
+from clipstream.plans.validate import VALID, recover_quarantined, validate_silver_rows
 from clipstream.sources.tables import load_table
 from clipstream.sources.topic import FileTopic
 from tests.helpers import spark_rows
@@ -42,3 +43,30 @@ def test_refresh_from_empty_then_rerun_changes_nothing(spark, data_root, tmp_pat
     # Stored tables are registered in the catalog.
     hashtags = spark.read.parquet(layout.path("gold_hashtags"))
     assert spark.table("refresh_test.gold_hashtags").count() == hashtags.count() > 0
+
+
+def test_recovery_wins_back_videos_with_a_later_good_snapshot(spark, tmp_path):
+    day = "2024-01-0{} 00:00:00"
+    rows = [
+        ("late", None, 1, 1), ("late", "second", 2, 5), ("late", "third", 3, 9),
+        ("never", None, 1, 1), ("never", None, 2, 2),
+        ("fine", "first", 1, 1), ("fine", None, 2, 2),
+    ]
+    bronze = spark.createDataFrame(
+        [(v, t, "c", day.format(1), n, 0, "music", day.format(d)) for v, t, d, n in rows],
+        "video_id string, title string, channel string, published_at string, views long, likes long,"
+        " niche string, ingestion_time string",
+    )
+    cleaned = clean_snapshots(bronze, DEFAULT_AS_OF)
+    layout = Layout(str(tmp_path / "lake"), database=None)
+    validate_silver_rows(spark, silver_dedup(cleaned), layout)
+
+    def recover():
+        found = recover_quarantined(spark, cleaned, layout).collect()
+        valid = spark.read.parquet(layout.path(VALID)).collect()
+        return {(r.video_id, r.outcome, r.title, r.views) for r in found}, sorted((r.video_id, r.title) for r in valid)
+
+    valid = [("fine", "first"), ("late", "second")]
+    assert recover() == ({("late", "recovered", "second", 5), ("never", "waiting", None, None)}, valid)
+    # The next run finds the video in the valid table and adds nothing.
+    assert recover() == ({("late", "valid", "second", 5), ("never", "waiting", None, None)}, valid)
