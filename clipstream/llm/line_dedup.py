@@ -10,8 +10,8 @@ from clipstream.llm.url_filter import url_parts
 
 # A line on more than this share of its host's pages is boilerplate.
 MAX_SHARE = 0.1
-# On hosts with fewer pages a share says nothing, and every line stays.
-MIN_PAGES = 10
+# ... if it repeats at all: the lines of a single page are its own.
+MIN_REPEATS = 2
 
 _HIDDEN = r"(?is)<(?:script\b.*?</script\s*|style\b.*?</style\s*|!--.*?--)>"
 _BLOCKS = r"(?i)</?(?:p|br|div|li|ul|ol|h[1-6]|tr|table|title|nav|footer|header|article|section)\b[^>]*>"
@@ -36,10 +36,9 @@ def html_lines(html: Column) -> Column:
 def drop_site_boilerplate(
     pages: DataFrame,
     max_share: float = MAX_SHARE,
-    min_pages: int = MIN_PAGES,
     lines: Column | None = None,
 ) -> DataFrame:
-    """Removes lines that more than ``max_share`` of a host's pages carry.
+    """Removes lines that two or more and over ``max_share`` of a host's pages carry.
 
     ``pages`` has page_id, ``host`` and ``lines``, or what the expression
     ``lines`` needs, which is then worked out once to count and once to clean
@@ -48,9 +47,8 @@ def drop_site_boilerplate(
     counts a line once.  Lines are compared by a 64-bit hash, so no line text
     is shuffled.  A host's boilerplate is bounded by its lines per page over
     ``max_share`` and joins the pages as one array; pages of a host with many
-    pages stay where they are.  NULL lines give an empty text; hosts of fewer
-    than ``min_pages`` pages keep every line.  Pages with the same id are
-    treated one by one.
+    pages stay where they are.  NULL lines give an empty text; a host's only
+    page keeps every line.  Pages with the same id are treated one by one.
     """
     lines = F.col("lines") if lines is None else lines
     hashed = F.array_distinct(F.transform(lines, lambda line: F.xxhash64(line)))
@@ -63,9 +61,9 @@ def drop_site_boilerplate(
         .agg(F.count(F.lit(1)).alias("n"))
     )
     common = (
-        counts.filter(F.col("n") >= max_share * min_pages)
+        counts.filter(F.col("n") >= MIN_REPEATS)
         .join(totals, "host")
-        .filter((F.col("pages") >= min_pages) & (F.col("n") > max_share * F.col("pages")))
+        .filter(F.col("n") > max_share * F.col("pages"))
         .groupBy("host", "pages")
         .agg(F.collect_list("line").alias("boilerplate"))
     )
