@@ -31,8 +31,11 @@ MIN_SURPRISE = 4
 MIN_WEIGHT = 0.5
 # Inflected insults share a stem: the first letters of several words of a text.
 STEM_LETTERS = (4, 5, 6, 7)
-# A stem counts when more than one in so many words are different words with it.
+# A stem counts when more than one in so many words are different words with it,
 STEM_EVERY = 300
+# ... in a whole text or in any stretch of so many words of a longer one.  Different
+# words grow scarce as a text goes on, and abuse may be one passage of many.
+STEM_WINDOW = 600
 # How often annotators miss a toxic document, and how often they mark a clean one.
 ANNOTATOR_MISSES, ANNOTATOR_ERRS = 0.05, 0.01
 
@@ -62,15 +65,19 @@ def terms_of(text: str | None, letters: Iterable[int] = STEM_LETTERS) -> set[str
     """The text's words and its frequent stems, which end in ``*``.
 
     A stem needs two different words that go on after it.  ``letters`` are the
-    lengths of stems to look for.
+    lengths of stems to look for.  Windows overlap by half, so a passage of
+    half a window is always seen whole.
     """
     found = _WORD.findall((text or "").lower())
-    words = set(found)
-    stems = set()
-    for n in letters:
-        begins = Counter([word[:n] for word in words if len(word) > n])
-        stems |= {f"{b}*" for b, k in begins.items() if k > 1 and STEM_EVERY * k > len(found)}
-    return words | stems
+    size = min(len(found), STEM_WINDOW)
+    last = len(found) - size
+    terms = set(found)
+    for start in (*range(0, last, STEM_WINDOW // 2), last):
+        words = set(found[start : start + size])
+        for n in letters:
+            begins = Counter([word[:n] for word in words if len(word) > n])
+            terms |= {f"{b}*" for b, k in begins.items() if k > 1 and STEM_EVERY * k > size}
+    return terms
 
 
 def votes(text: str | None, words: set[str], label: int) -> int:

@@ -140,6 +140,15 @@ def test_stems_need_two_different_words():
     assert toxicity.terms_of(None) == toxicity.terms_of("") == set()
 
 
+@pytest.mark.parametrize("before", [0, 290, 450, 10_000, 19_997])
+def test_stems_of_one_passage_count_in_long_texts(before):
+    passage = "grobiane grobianisch grobianen "
+    text = "und " * before + passage + "und " * (19_997 - before)
+    assert "grobia*" in toxicity.terms_of(text, [6])
+    apart = "grobiane " + "und " * 700 + "grobianisch " + "und " * 700 + "grobianen"
+    assert "grobia*" not in toxicity.terms_of(apart, [6])
+
+
 def test_label_model_discounts_copies_of_a_voter():
     rng = np.random.default_rng(1)
     truth = rng.random(20_000) < 0.2
