@@ -15,7 +15,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clipstream.llm.common import stored
+from clipstream.llm.common import join_groups, stored
 
 TRAIN_ROWS = 20_000
 SUFFIX_LABELS = (1, 2, 3)
@@ -98,7 +98,10 @@ def _suffix(labels: int) -> Column:
 
 @dataclass
 class UrlModel:
-    """``suffixes`` has the bad rate of each host suffix of the labelled URLs."""
+    """``suffixes`` has the bad rate of each host suffix of all labelled URLs.
+
+    Its ``hosts`` counts the labelled hosts under the suffix.
+    """
 
     suffixes: DataFrame
     base_rate: float
@@ -107,39 +110,44 @@ class UrlModel:
     def features(self, parts: DataFrame) -> DataFrame:
         """The lexical features and suffix statistics of every URL.
 
-        The suffixes are at most three for each of ``TRAIN_ROWS`` labelled
-        URLs and therefore broadcast: a host with a third of all URLs moves
-        no row.
+        The statistics are looked up once for each host.  URLs of hosts with
+        many URLs then stay where they are; all others are shuffled by host.
+        ``parts`` is read three times.
         """
-        out = parts.withColumns(_lexical())
-        for n in SUFFIX_LABELS:
-            known = self.suffixes.select(
-                F.col("suffix").alias(f"_suffix{n}"), F.col("bad_rate").alias(f"bad_rate{n}")
-            )
-            out = out.withColumn(f"_suffix{n}", _suffix(n)).join(
-                F.broadcast(known), f"_suffix{n}", "left"
-            )
-        return out.fillna(self.base_rate, [f"bad_rate{n}" for n in SUFFIX_LABELS])
+        hosts = parts.groupBy("host").agg(F.count(F.lit(1)).alias("urls"))
+        ends = F.posexplode(F.array(*map(_suffix, SUFFIX_LABELS))).alias("at", "suffix")
+        known = join_groups(stored(hosts.select("host", "urls", ends)), self.suffixes, "suffix", "hosts")
+        rates = {
+            f"bad_rate{n}": F.coalesce(F.max(F.when(F.col("at") == at, F.col("bad_rate"))), F.lit(self.base_rate))
+            for at, n in enumerate(SUFFIX_LABELS)
+        }
+        rated = known.groupBy("host", "urls").agg(*(rate.alias(name) for name, rate in rates.items()))
+        return join_groups(parts, stored(rated), "host", "urls").withColumns(_lexical())
 
 
 def train_url_model(labelled: DataFrame, rows: int = TRAIN_ROWS) -> UrlModel:
-    """Fits the trees on at most ``rows`` of the labelled URLs.
+    """Suffix statistics of all labelled URLs, and trees fitted on at most ``rows``.
 
     ``labelled`` has ``url`` and ``bad`` (0 or 1; NULL rows are left out).  The
     sample is chosen by a hash of the URL.  Labels of one kind need no trees:
     the model then gives that label to every URL, and allows all without any.
     """
-    sample = labelled.filter("url IS NOT NULL AND bad IS NOT NULL").select("url", "bad")
-    sample = sample.orderBy(F.xxhash64("url"), "url", "bad").limit(rows)
-    sample = stored(url_parts(sample))
-    rate = sample.agg(F.avg("bad")).first()[0] or 0.0
+    labelled = labelled.filter("url IS NOT NULL AND bad IS NOT NULL").select("url", "bad")
+    hosts = stored(
+        url_parts(labelled).groupBy("host").agg(F.sum("bad").alias("bad"), F.count("bad").alias("urls"))
+    )
+    rate = hosts.agg(F.sum("bad") / F.sum("urls")).first()[0] or 0.0
     suffixes = (
-        sample.select("bad", F.explode(F.array_distinct(F.array(*map(_suffix, SUFFIX_LABELS)))).alias("suffix"))
+        hosts.select("bad", "urls", F.explode(F.array_distinct(F.array(*map(_suffix, SUFFIX_LABELS)))).alias("suffix"))
         .groupBy("suffix")
-        .agg(((F.sum("bad") + PRIOR_URLS * rate) / (F.count("bad") + PRIOR_URLS)).alias("bad_rate"))
+        .agg(
+            ((F.sum("bad") + PRIOR_URLS * rate) / (F.sum("urls") + PRIOR_URLS)).alias("bad_rate"),
+            F.count(F.lit(1)).alias("hosts"),
+        )
     )
     model = UrlModel(stored(suffixes), rate)
     if 0 < rate < 1:
+        sample = stored(url_parts(labelled.orderBy(F.xxhash64("url"), "url", "bad").limit(rows)))
         names = [*_lexical(), *(f"bad_rate{n}" for n in SUFFIX_LABELS)]
         assembler = VectorAssembler(inputCols=names, outputCol="features")
         data = assembler.transform(model.features(sample)).select("features", "bad")
@@ -151,17 +159,17 @@ def train_url_model(labelled: DataFrame, rows: int = TRAIN_ROWS) -> UrlModel:
 def judge_urls(urls: DataFrame, rules: list[UrlRule], model: UrlModel) -> DataFrame:
     """``urls`` with host, path, ``rule`` and ``verdict`` (allow or block).
 
-    The longest rule that fits decides; other URLs go by the model.  No row
-    is shuffled.  NULL and malformed URLs are judged by their empty parts.
-    Columns of ``urls`` with a result's name are replaced.
+    The longest rule that fits decides; other URLs go by the model.  NULL and
+    malformed URLs are judged by their empty parts.  Columns of ``urls`` with a
+    result's name are replaced.
     """
     results = ("host", "path", "rule", "verdict")
     given = [F.col(f"given.{c}") for c in urls.columns if c not in results]
-    parts = apply_rules(url_parts(urls.select("url", F.struct("*").alias("given"))), rules)
+    parts = url_parts(urls.select("url", F.struct("*").alias("given")))
     if model.trees:
-        scored = model.trees.transform(model.features(parts))
+        scored = apply_rules(model.trees.transform(model.features(parts)), rules)
         bad = F.col("prediction") > 0.5
     else:
-        scored, bad = parts, F.lit(model.base_rate > 0.5)
+        scored, bad = apply_rules(parts, rules), F.lit(model.base_rate > 0.5)
     verdict = F.coalesce("ruled", F.when(bad, "block").otherwise("allow"))
     return scored.withColumn("verdict", verdict).select(*given, *results)
