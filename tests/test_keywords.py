@@ -2,11 +2,12 @@ import datetime as dt
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 import regex
 
 from clipstream.operators import keywords as K
-from clipstream.operators import scoring
+from clipstream.operators import embedding, scoring
 from clipstream.schemas import SILVER_SCHEMA
 
 T0 = dt.datetime(2024, 1, 1)
@@ -124,3 +125,26 @@ def test_gold_refresh_on_empty_input_writes_empty_tables(spark, tmp_path):
         stored = spark.read.parquet(layout.path(name))
         assert stored.count() == 0
         assert stored.columns == schema.fieldNames()
+
+
+def test_sentence_encoder_reads_long_titles_whole(monkeypatch):
+    tokenizers = pytest.importorskip("tokenizers")
+    words = {"[PAD]": 0, "a": 1, "b": 2, "c": 3}
+    tokenizer = tokenizers.Tokenizer(tokenizers.models.WordLevel(words, "[PAD]"))
+    tokenizer.pre_tokenizer = tokenizers.pre_tokenizers.Whitespace()
+    tokenizer.enable_truncation(128)
+    tokenizer.enable_padding()
+
+    class OneHot:
+        """Stands in for a model: each token's vector marks its word."""
+
+        def get_inputs(self):
+            return []
+
+        def run(self, _, feeds):
+            assert feeds["input_ids"].shape[1] <= 128
+            return [np.eye(4)[feeds["input_ids"]]]
+
+    monkeypatch.setattr(embedding, "_onnx_parts", lambda *_: (OneHot(), tokenizer))
+    found = embedding.OnnxSentenceEncoder("", "").encode(["a " * 150 + "b " * 200, "c", ""])
+    assert np.allclose(found, [[0, 0.6, 0.8, 0], [0, 0, 0, 1], [0, 0, 0, 0]])
