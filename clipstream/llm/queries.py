@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from clipstream.llm import (
     decontamination,
+    infilling,
     language_id,
     line_dedup,
     mixing,
@@ -18,6 +19,7 @@ from clipstream.llm import (
     quality_rules,
     sharding,
     simhash,
+    suffix_dedup,
     toxicity,
     url_filter,
 )
@@ -134,3 +136,31 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_id.identify(texts, model).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score")
     )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats a passage that also starts earlier."""
+    cleaned = suffix_dedup.drop_repeats(load_table(spark, data_dir, "documents"))
+    n_removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, r: n + r["stop"] - r["start"])
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        n_removed.alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def infilling_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training, and put back."""
+    texts = infilling.rearrange(load_table(spark, data_dir, "documents"))
+    restored = infilling.restore(F.col("output"), F.col("form"))
+    return texts.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored, 256).alias("restored_sha256"),
+    )
