@@ -29,16 +29,18 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest, xxh3_128_digest
+from xxhash import xxh3_128_digest, xxh64_intdigest
 
 from clipstream.session import fresh_work_dir
 
 WINDOW = 100
 LEAD = 16
 SPAN = WINDOW - LEAD + 1  # places of the anchor in its window
+# A block's windows are compared in strips, by how far before the anchor they start.
+STRIP = 22
 # A shared window holds at least HALF bytes before the anchor, or more than
 # WINDOW - HALF from the anchor on.
-HALF = 42
+HALF = 2 * STRIP
 # Texts are hashed in pieces that fit the processor's cache.
 PIECE = 1 << 18
 # Text of one bucket of the suffix array.
@@ -49,7 +51,12 @@ FILTER_BITS = 1 << 26
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _PLACE = "lead bigint, next bigint, name bigint, doc bigint, place bigint"
-_FOUND = "doc bigint, start int, stop int, anchor int, name bigint"
+_FOUND = "doc bigint, start int, stop int, anchor int, shares int, name bigint"
+
+
+def _name(text: bytes | memoryview) -> int:
+    """What ``xxhash64`` returns for the text in Spark, as an unsigned number."""
+    return xxh64_intdigest(text, 42)
 
 
 def _words(data: bytes | np.ndarray, count: int) -> np.ndarray:
@@ -95,8 +102,8 @@ def find_blocks(data: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray
         held = anchor[first] >= 0
         first, last = first[held], last[held]
         at = anchor[first]
-        before = _hash_at(eight, at, [-42, -34, -26, -18, -10, -8])
-        after = _hash_at(eight, at, [0, 8, 16, 24, 32, 40, 48, 50])
+        before = _hash_at(eight, at, [-44, -36, -28, -20, -12, -8])
+        after = _hash_at(eight, at, [0, 8, 16, 24, 32, 40, 48, 49])
         before[at - first < HALF] = 0  # no window of the block reaches so far
         after[at - last >= HALF] = 0
         yield first + piece, last + piece + WINDOW, at + piece, before, after
@@ -133,7 +140,7 @@ def _blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _words(data, len(data) - 7)
         for start, stop, at, before, after in find_blocks(data, bounds[1:]):
             names = np.fromiter(
-                (xxh3_64_intdigest(raw[i:j]) for i, j in zip(start.tolist(), stop.tolist(), strict=True)),
+                (_name(raw[i:j]) for i, j in zip(start.tolist(), stop.tolist(), strict=True)),
                 np.uint64, len(start),
             )
             owner = np.searchsorted(bounds[1:], start, side="right")
@@ -191,7 +198,9 @@ def _sort_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of a bucket of blocks: those that repeat an earlier one, and open ones.
 
     Open blocks have their anchor's position; they may share windows with a
-    block that differs, or that lies in another bucket.
+    block that differs, or that lies in another bucket.  ``shares`` says which:
+    1 for those that start less than HALF bytes before the anchor, 2 for the
+    others, 3 for both.
     """
     rows = [batch for batch in batches if batch.num_rows]
     if not rows:
@@ -210,15 +219,17 @@ def _sort_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     same, copies = multikey_ties([group.take, name[left].take], len(left))
     same = left[same]
     later = _later(same, copies, doc, at)
-    yield _table(doc[later], start[later], stop[later], np.full(len(later), -1), name[later], names=_FOUND)
+    none = np.zeros(len(later), int)
+    yield _table(doc[later], start[later], stop[later], none - 1, none, name[later], names=_FOUND)
     only = np.ones(len(lead), bool)
     only[same] = False
     only[same[np.searchsorted(copies, copies)]] = True  # one block of each name
     held = only[left]
     left, group = left[held], group[held]
-    edge &= only
-    edge[left] |= _shared(group, before[left]) | _shared(group, after[left])
-    yield _table(doc[edge], start[edge], stop[edge], at[edge], name[edge], names=_FOUND)
+    shares = np.where(edge & only, 3, 0)
+    shares[left] |= _shared(group, after[left]) | _shared(group, before[left]) * 2
+    opened = shares > 0
+    yield _table(*(c[opened] for c in (doc, start, stop, at, shares, name)), names=_FOUND)
 
 
 def _matched_length(suffixes: list[bytes], other: bytes) -> np.ndarray:
@@ -228,8 +239,30 @@ def _matched_length(suffixes: list[bytes], other: bytes) -> np.ndarray:
     return np.where(differs.any(axis=1), differs.argmax(axis=1), WINDOW)
 
 
+def _strips(blocks: DataFrame) -> DataFrame:
+    """Open blocks cut into strips: doc, ``start``, ``anchor``, ``block`` and ``suffix``.
+
+    A strip's suffix starts where its last window could start, so all of its
+    windows share most of it.
+    """
+    reach = F.explode(F.sequence(F.lit(0), F.lit(SPAN - 1), F.lit(STRIP)))
+    wanted = F.col("shares").bitwiseAND(F.when(F.col("reach") < HALF, 1).otherwise(2)) != 0
+    far = F.least(F.col("anchor") - F.col("start"), F.col("reach") + STRIP - 1)
+    near = F.greatest(F.col("anchor") - F.col("stop") + WINDOW, F.col("reach"))
+    strips = blocks.withColumn("reach", reach).filter(wanted).withColumns({"far": far, "near": near}).filter("near <= far")
+    first, suffix = F.col("anchor") - F.col("far"), F.col("anchor") - F.col("reach")
+    end = F.col("anchor") - F.col("near") + WINDOW
+    return strips.select(
+        "doc",
+        first.alias("start"),
+        suffix.alias("anchor"),
+        F.substring("block", first - F.col("start") + 1, end - first).alias("block"),
+        F.substring("block", suffix - F.col("start") + 1, end - suffix).alias("suffix"),
+    )
+
+
 def _sort_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of a bucket of open blocks: repeated windows, and those to compare elsewhere.
+    """Of a bucket of strips: repeated windows, and those to compare elsewhere.
 
     The latter have a ``digest``: the first of each run of equal windows that
     may go on in another bucket.
@@ -238,20 +271,11 @@ def _sort_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     if not rows:
         return
     bucket = pa.Table.from_batches(rows).combine_chunks()
-    doc, start, anchor, name = (bucket.column(c).to_numpy() for c in ("doc", "start", "anchor", "name"))
+    doc, start, anchor = (bucket.column(c).to_numpy().astype(np.int64) for c in ("doc", "start", "anchor"))
     data, bounds = _texts(bucket.column("block").chunk(0))
     raw = memoryview(data)
-    # Rows that repeat an id can have another text in this place.
-    right = np.array([
-        j - i >= WINDOW and xxh3_64_intdigest(raw[i:j]) == n
-        for i, j, n in zip(bounds[:-1].tolist(), bounds[1:].tolist(), name.view(np.uint64).tolist(), strict=True)
-    ])
-    blocks = np.flatnonzero(right)
-    if not len(blocks):
-        return
-    blocks = blocks[np.lexsort((start[blocks], doc[blocks]))]
-    lengths = bounds[blocks + 1] - bounds[blocks]
-    counts = lengths - WINDOW + 1
+    blocks = np.lexsort((start, doc))
+    counts = (bounds[blocks + 1] - bounds[blocks]) - WINDOW + 1
     block = np.repeat(np.arange(len(blocks)), counts)
     within = np.arange(len(block)) - np.repeat(np.cumsum(counts) - counts, counts)
     at = bounds[blocks][block] + within
@@ -271,7 +295,7 @@ def _sort_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         found["doc"].append(doc[block[position]])
         found["start"].append(place[position])
         found["stop"].append(place[position] + size)
-        found["name"].append(np.uint64(xxh3_64_intdigest(text)).view(np.int64))
+        found["name"].append(np.uint64(_name(text)).view(np.int64))
         found["digest"].append(None if whole else xxh3_128_digest(text))
 
     runs = np.flatnonzero(repeated)
@@ -329,7 +353,7 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for span in sorted(found or [], key=lambda s: s["start"]):
                 start, stop = span["start"], span["stop"]
                 # Rows that repeat an id can have another text in this place.
-                if stop > len(text) or np.uint64(xxh3_64_intdigest(text[start:stop])).view(np.int64) != span["name"]:
+                if stop > len(text) or np.uint64(_name(text[start:stop])).view(np.int64) != span["name"]:
                     continue
                 if spans and start <= spans[-1][1]:
                     spans[-1][1] = max(spans[-1][1], stop)
@@ -375,12 +399,11 @@ def drop_repeats(docs: DataFrame) -> DataFrame:
     found = written(blocks.mapInArrow(_sort_blocks, _FOUND), "blocks")
 
     opened = found.filter("anchor >= 0")
-    ends = F.col("stop") - F.col("start")
+    block = F.substring("bytes", F.col("start") + 1, F.col("stop") - F.col("start"))
     cut = texts.filter(_maybe_in(opened)).select("doc", "bytes").join(opened, "doc").select(
-        "doc", "start", "anchor", "name",
-        F.substring("bytes", F.col("start") + 1, ends).alias("block"),
-        F.substring("bytes", F.col("anchor") + 1, F.col("stop") - F.col("anchor")).alias("suffix"),
+        "doc", "start", "stop", "anchor", "shares", "name", block.alias("block")
     )
+    cut = _strips(cut.filter(F.xxhash64("block") == F.col("name")))
     cut = cut.repartitionByRange(buckets, "suffix", "doc", "start").drop("suffix")
     window = "doc bigint, start int, stop int, name bigint, digest binary"
     windows = written(cut.mapInArrow(_sort_windows, window), "windows")
