@@ -13,6 +13,7 @@ from clipstream.operators import embedding as E
 from clipstream.operators import feed as feed_ops
 from clipstream.operators import keywords as K
 from clipstream.operators import ranking, scoring
+from clipstream.operators.word_vectors import train_word_vectors
 from clipstream.plans import silver
 from clipstream.plans.store import fresh_layout, overwrite_and_read
 from clipstream.schemas import HASHTAG_SCHEMA, KEYWORD_METRICS_SCHEMA, TRENDING_SCHEMA
@@ -138,9 +139,17 @@ def keyword_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.keyword_candidates(_valid(spark, data_dir), _stop_words(spark, data_dir))
 
 
+def title_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word vectors learnt from all cleaned titles; stored for the keyword scorer."""
+    layout = fresh_layout(spark, "title_word_vectors")
+    titles = silver.clean_rows(silver.bronze(spark, data_dir)).select("title")
+    return overwrite_and_read(spark, train_word_vectors(titles), layout, "title_word_vectors")
+
+
 def embedding_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each valid title's three keywords by embedding similarity (hashed n-gram encoder)."""
-    return E.embedding_keywords(_valid(spark, data_dir), _stop_words(spark, data_dir))
+    """Each valid title's three keywords by meaning: similarity of learnt word vectors."""
+    encoder = E.WordVectorEncoder(title_word_vectors(spark, data_dir))
+    return E.embedding_keywords(_valid(spark, data_dir), _stop_words(spark, data_dir), lambda: encoder)
 
 
 def keyword_rows(spark: SparkSession, data_dir: str) -> DataFrame:
