@@ -4,12 +4,16 @@ Stages run in dependency order and share nothing but tables:
 
 1. bronze stream: topic -> bronze (available-now, checkpointed)
 2. silver stream: bronze -> silver (clean, watermark, first-wins dedup)
-3. validation: silver -> valid table (overwrite) and quarantine (append)
+3. validation: silver -> valid table (overwrite) and quarantine (append);
+   quarantined videos come back with a later snapshot that passes
 4. gold: valid -> trend, keyword and hashtag tables (overwrite), one as_of
 
 A second refresh with no new messages and the same ``as_of`` changes no
 table: the streams find nothing new, quarantine appends nothing and the
 overwrites rewrite the same rows.
+
+``run_schedule`` puts the producer in front: it publishes what the feed has
+returned since the last run, and then refreshes.
 """
 
 from __future__ import annotations
@@ -19,11 +23,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from clipstream.config import RefreshConfig
+from clipstream.operators.clean import clean_snapshots
 from clipstream.plans.gold import refresh_gold
-from clipstream.plans.validate import stored_valid, validate_silver_rows
-from clipstream.sources.tables import ensure_database
+from clipstream.plans.validate import validate_silver_rows
+from clipstream.schemas import EVENT_SCHEMA, SILVER_SCHEMA
+from clipstream.sources.tables import ensure_database, table_or_empty
 from clipstream.sources.topic import Topic
 from clipstream.streaming.bronze import BRONZE, ingest_bronze
+from clipstream.streaming.feed import publish_feed
 from clipstream.streaming.silver import SILVER, default_salt_buckets, refine_silver
 
 
@@ -43,11 +50,10 @@ def run_refresh(
     silver_progress = refine_silver(
         spark, layout.path(BRONZE), layout, config.watermark, salt_buckets=buckets
     )
-    silver = spark.read.format(layout.fmt).load(layout.path(SILVER))
-    validated = validate_silver_rows(spark, silver, layout)
-    gold = refresh_gold(
-        spark, stored_valid(spark, layout), stop_words, layout, as_of, config.top_n_keywords
-    )
+    silver = table_or_empty(spark, layout.path(SILVER), SILVER_SCHEMA, layout.fmt)
+    bronze = table_or_empty(spark, layout.path(BRONZE), EVENT_SCHEMA, layout.fmt)
+    validated = validate_silver_rows(spark, silver, layout, snapshots=clean_snapshots(bronze))
+    gold = refresh_gold(spark, validated["valid"], stop_words, layout, as_of, config.top_n_keywords)
     return {
         "bronze_progress": bronze_progress,
         "silver_progress": silver_progress,
@@ -56,3 +62,22 @@ def run_refresh(
         "quarantine": validated["quarantine"],
         **gold,
     }
+
+
+def run_schedule(
+    spark: SparkSession,
+    config: RefreshConfig,
+    search_path: str,
+    details_path: str,
+    topic: Topic,
+    stop_words: DataFrame | None,
+) -> dict[str, object]:
+    """One run of the whole system: publish the feed's new videos, then refresh.
+
+    ``search_path`` and ``details_path`` are where the poller lands its
+    responses.  A scheduler calls this every few minutes; each run continues
+    from the last.  Without ``config.as_of`` all tables of a run are scored at
+    the same current time.
+    """
+    published = publish_feed(spark, search_path, details_path, topic, config.layout)
+    return {"feed_progress": published, **run_refresh(spark, config, topic, stop_words)}

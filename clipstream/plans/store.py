@@ -22,6 +22,16 @@ def overwrite_and_read(
     Reading the stored table back also cuts the lineage: later steps start
     from files, not from a recomputation of the whole plan.
     """
-    path = layout.path(table)
-    overwrite_table(df, path, layout.name(table), layout.fmt)
-    return spark.read.format(layout.fmt).load(path)
+    overwrite_table(df, layout.path(table), layout.name(table), layout.fmt)
+    return read_stored(spark, layout, table)
+
+
+def read_stored(spark: SparkSession, layout: Layout, table: str) -> DataFrame:
+    """The current rows of a table that is replaced whole.
+
+    By name where the layout has a database, since each version has a folder of
+    its own; else by path.
+    """
+    if layout.database:
+        return spark.read.table(layout.name(table))
+    return spark.read.format(layout.fmt).load(layout.path(table))

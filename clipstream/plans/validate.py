@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from clipstream.config import Layout
 from clipstream.functions.times import instant
 from clipstream.operators import clean, quality
-from clipstream.plans.store import overwrite_and_read
+from clipstream.plans.store import overwrite_and_read, read_stored
 from clipstream.schemas import QUARANTINE_SCHEMA, SILVER_COLUMNS
+from clipstream.sources.small import broadcast_if_small
 from clipstream.sources.tables import append_rows, ensure_database, register_table, table_or_empty
 
 VALID = "valid_silver_videos"
@@ -51,12 +52,17 @@ def validate_silver_rows(
     silver: DataFrame,
     layout: Layout,
     as_of: str | dt.datetime | None = None,
+    snapshots: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
-    """Label silver rows, overwrite the valid table, append new rejections.
+    """Label silver rows, append new rejections, overwrite the valid table.
 
     Returns ``labelled`` (silver plus ``validation_error``), ``report`` (the
     stored five expectations; a failed one does not stop the job), ``valid`` (the
     stored valid table) and ``quarantine`` (the stored quarantine table).
+
+    Silver keeps a video's first snapshot only, so one faulty snapshot would
+    keep the video out of the valid table for good.  With ``snapshots``, all
+    cleaned snapshots, quarantined videos enter with their first passing one.
     """
     silver = silver.select(*SILVER_COLUMNS)
     labelled = quality.label_errors(silver)
@@ -64,27 +70,44 @@ def validate_silver_rows(
         ensure_database(spark, layout.database, layout.database_location)
     # The report is five rows; storing it keeps each run's results queryable.
     report = overwrite_and_read(spark, quality.expectation_report(silver), layout, EXPECTATIONS)
-    valid = overwrite_and_read(spark, quality.valid_rows(labelled), layout, VALID)
     quarantine = append_quarantine(spark, quality.rejected_rows(labelled), layout, as_of)
+    valid = quality.valid_rows(labelled)
+    if snapshots is not None:
+        replacements = passing_snapshots(snapshots, quarantine)
+        valid = valid.unionByName(replacements.join(valid.select("video_id"), "video_id", "left_anti"))
+    valid = overwrite_and_read(spark, valid, layout, VALID)
     return {"labelled": labelled, "report": report, "valid": valid, "quarantine": quarantine}
 
 
+def passing_snapshots(snapshots: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """The first snapshot of each quarantined video that breaks no rule, if any.
+
+    ``processed_time`` is when the video first entered quarantine, so that
+    later runs give the same row.  Snapshots of other videos are dropped before
+    any rows are compared.
+    """
+    entered = quarantine.filter("video_id IS NOT NULL").groupBy("video_id").agg(
+        F.min("processed_time").alias("processed_time")
+    )
+    wanted = snapshots.drop("processed_time").join(broadcast_if_small(entered), "video_id")
+    passing = quality.valid_rows(quality.label_errors(wanted.select(*SILVER_COLUMNS)))
+    return clean.first_per_key(passing, "video_id", clean.silver_order())
+
+
 def recover_quarantined(spark: SparkSession, snapshots: DataFrame, layout: Layout) -> DataFrame:
     """Win back quarantined videos that have a snapshot which passes every rule.
 
-    Silver keeps a video's first snapshot only, so one faulty snapshot keeps
-    the video out of the valid table for good.  ``snapshots`` are all cleaned
-    snapshots.  Returns one row per quarantined video: its ``outcome`` and its
-    first passing snapshot.  ``valid`` videos are in the valid table already,
-    ``recovered`` ones are appended to it now, and ``waiting`` ones have no
-    passing snapshot.  Quarantine is not changed; a rerun appends nothing.
+    ``snapshots`` are all cleaned snapshots.  Returns one row per quarantined
+    video: its ``outcome`` and its first passing snapshot.  ``valid`` videos are
+    in the valid table already, ``recovered`` ones are appended to it now, and
+    ``waiting`` ones have no passing snapshot.  Quarantine is not changed; a
+    rerun appends nothing.
     """
     quarantine = table_or_empty(spark, layout.path(QUARANTINE), QUARANTINE_SCHEMA, layout.fmt)
     ids = quarantine.filter("video_id IS NOT NULL").select("video_id").distinct()
-    passing = quality.valid_rows(quality.label_errors(snapshots.select(*SILVER_COLUMNS)))
-    # Reduced to one row per video before the join, so a popular video is not skewed.
-    first = clean.first_per_key(passing, "video_id", clean.silver_order())
-    known = stored_valid(spark, layout).select("video_id", F.lit(True).alias("_known"))
+    first = passing_snapshots(snapshots, quarantine)
+    valid = read_stored(spark, layout, VALID).select(*SILVER_COLUMNS)
+    known = valid.select("video_id", F.lit(True).alias("_known"))
     outcome = (
         F.when(F.col("_known"), "valid")
         .when(F.col("processed_time").isNotNull(), "recovered")
@@ -95,13 +118,8 @@ def recover_quarantined(spark: SparkSession, snapshots: DataFrame, layout: Layou
     # Stored first: the outcomes depend on the valid table, which grows next.
     checked = overwrite_and_read(spark, checked, layout, RECOVERY)
     recovered = checked.filter("outcome = 'recovered'").select(*SILVER_COLUMNS)
-    append_rows(recovered, layout.path(VALID), layout.fmt)
     if layout.database:
-        spark.catalog.refreshTable(layout.name(VALID))
+        overwrite_and_read(spark, valid.unionByName(recovered), layout, VALID)
+    else:
+        append_rows(recovered, layout.path(VALID), layout.fmt)
     return checked
-
-
-def stored_valid(spark: SparkSession, layout: Layout) -> DataFrame:
-    return spark.read.format(layout.fmt).load(layout.path(VALID)).select(
-        *[F.col(c) for c in SILVER_COLUMNS]
-    )

@@ -6,6 +6,8 @@ as Delta can be passed where its connector is installed.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,8 @@ from pyspark.sql import types as T
 from clipstream.schemas import ddl
 
 DEFAULT_FORMAT = "parquet"
+# Formats whose own overwrite is atomic.
+TRANSACTIONAL_FORMATS = ("delta", "iceberg")
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -53,21 +57,38 @@ def read_table_stream(
 def stream_path(path: str, file_name: str | None) -> str:
     """Where a file stream finds a table.
 
-    A stream takes the path of a single file only as a pattern; the same
-    pattern matches a folder of part files.
+    A stream takes the path of a single file only as a pattern; braces make
+    one that matches this name alone, whether a file or a folder of part files.
     """
-    return f"{path.rstrip('/')}/{file_name}*" if file_name else path
+    return f"{path.rstrip('/')}/{{{file_name}}}" if file_name else path
 
 
 def overwrite_table(
     df: DataFrame, path: str, name: str | None = None, fmt: str = DEFAULT_FORMAT
 ) -> None:
-    """Replace a table's contents whole, registering it under ``name`` if given."""
-    writer = df.write.format(fmt).mode("overwrite")
-    if name:
-        writer.option("path", path).saveAsTable(name)
+    """Replace a table's contents whole.
+
+    With a ``name``, the rows go to a fresh folder below ``path``, and the
+    catalog entry is switched to it once it is complete.  Whoever reads by name
+    finds the old rows or the new ones, even if the write fails halfway, and a
+    running reader keeps the version it started with.  Replaced versions stay
+    until the storage's own lifecycle rules delete them.
+
+    Without a name ``path`` itself is overwritten, which leaves no table if the
+    write fails.
+    """
+    if name is None:
+        df.write.format(fmt).mode("overwrite").save(path)
+    elif fmt in TRANSACTIONAL_FORMATS:
+        df.write.format(fmt).mode("overwrite").option("path", path).saveAsTable(name)
     else:
-        writer.save(path)
+        version = f"{path.rstrip('/')}/version-{uuid.uuid4().hex}"
+        df.write.format(fmt).save(version)
+        spark = df.sparkSession
+        if spark.catalog.tableExists(name) and spark.table(name).dtypes != df.dtypes:
+            # A location cannot change its columns with it.
+            spark.sql(f"DROP TABLE {name}")
+        register_table(spark, name, version, df.schema, fmt)
 
 
 def append_rows(

@@ -16,7 +16,7 @@ TABLES = ("bronze_videos", "silver_videos", "valid_silver_videos", "quarantine_v
 
 
 def _snapshot(spark, layout):
-    return {t: spark_rows(spark.read.parquet(layout.path(t))) for t in TABLES}
+    return {t: spark_rows(spark.read.table(layout.name(t))) for t in TABLES}
 
 
 def test_refresh_from_empty_then_rerun_changes_nothing(spark, data_root, tmp_path):
@@ -30,7 +30,7 @@ def test_refresh_from_empty_then_rerun_changes_nothing(spark, data_root, tmp_pat
     run_refresh(spark, config, topic, stops)
     assert _snapshot(spark, layout) == first
 
-    trend = spark.read.parquet(layout.path("gold_trending_videos"))
+    trend = spark.read.table(layout.name("gold_trending_videos"))
     assert trend.count() == trend.select("video_id").distinct().count()
     assert label_errors(trend).filter(F.col("validation_error").isNotNull()).count() == 0
 
@@ -40,9 +40,7 @@ def test_refresh_from_empty_then_rerun_changes_nothing(spark, data_root, tmp_pat
     all_good = {r.video_id for r in per_video.filter("bad = 0").collect()}
     trend_ids = {r.video_id for r in trend.select("video_id").collect()}
     assert all_good <= trend_ids
-    # Stored tables are registered in the catalog.
-    hashtags = spark.read.parquet(layout.path("gold_hashtags"))
-    assert spark.table("refresh_test.gold_hashtags").count() == hashtags.count() > 0
+    assert spark.table("refresh_test.gold_hashtags").count() > 0
 
 
 def test_recovery_wins_back_videos_with_a_later_good_snapshot(spark, tmp_path):

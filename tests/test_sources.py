@@ -40,12 +40,15 @@ def test_kafka_options(spark):
 
 
 def test_broadcast_only_when_small(spark):
-    small = broadcast_if_small(spark.range(10), max_rows=100)
-    big = broadcast_if_small(spark.range(1000), max_rows=100)
+    small = broadcast_if_small(spark.range(10), max_bytes=5000)
+    big = broadcast_if_small(spark.range(1000), max_bytes=5000)
     joined_small = spark.range(50).join(small, "id")
     joined_big = spark.range(50).join(big, "id")
     assert "broadcast" in joined_small._jdf.queryExecution().analyzed().toString().lower()
     assert "broadcast" not in joined_big._jdf.queryExecution().analyzed().toString().lower()
+    long = spark.createDataFrame([("x" * 6000,), (None,)], "word string")
+    assert broadcast_if_small(long, max_bytes=5000) is long
+    assert broadcast_if_small(long, max_bytes=7000) is not long
 
 
 def test_register_points_an_existing_name_at_the_new_location(spark, tmp_path):
