@@ -31,17 +31,19 @@ def parse_messages(
     a row of NULLs; a counter that is not a JSON integer is NULL on its own.
 
     The parser stops after the first value it can read, so each payload is
-    parsed as the first of two array elements: anything after it changes the
-    array and makes the payload unparseable.
+    parsed as the first of two array elements.  The second one holds the
+    payload's own hash: anything after the event would take its place.
     """
     text = F.try_validate_utf8(F.col(value).cast("string"))
+    mark = F.xxhash64(value).cast("string")
     both = F.from_json(
-        F.concat(F.lit("["), text, F.lit(",{}]")),
+        F.concat(F.lit("["), text, F.lit(',{"video_id":"'), mark, F.lit('"}]')),
         T.ArrayType(EVENT_SCHEMA),
         {"allowSingleQuotes": "false"},
     )
-    event = F.when(F.size("both") == 2, F.col("both")[0]).alias("event")
-    rows = messages.select(*keep, both.alias("both"))
+    alone = (F.size("both") == 2) & (F.col("both")[1]["video_id"] == F.col("mark"))
+    event = F.when(alone, F.col("both")[0]).alias("event")
+    rows = messages.select(*keep, both.alias("both"), mark.alias("mark"))
     return rows.select(*keep, event).select(*keep, "event.*")
 
 

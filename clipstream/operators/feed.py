@@ -31,12 +31,13 @@ def response_items(body: Column | str) -> Column:
 
     NULL unless the whole body is one JSON object whose ``items`` is an array.
     The parser stops after the first value it can read, so the body is parsed
-    as the first of two array elements: text after the object, or a second
-    object, then changes the array and is noticed.
+    as the first of two array elements.  The second one is the body's own hash:
+    anything after the object would take its place.
     """
     c = F.col(body) if isinstance(body, str) else body
-    parsed = F.try_parse_json(F.concat(F.lit("["), c, F.lit(",0]")))
-    alone = (F.try_variant_get(parsed, "$[1]", "string") == "0") & F.try_variant_get(
+    mark = F.xxhash64(c).cast("string")
+    parsed = F.try_parse_json(F.concat(F.lit("["), c, F.lit(',"'), mark, F.lit('"]')))
+    alone = (F.try_variant_get(parsed, "$[1]", "string") == mark) & F.try_variant_get(
         parsed, "$[2]", "variant"
     ).isNull()
     return F.when(alone, F.try_variant_get(parsed, "$[0].items", "array<variant>"))

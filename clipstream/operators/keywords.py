@@ -20,8 +20,9 @@ from clipstream.sources.small import broadcast_if_small
 
 TOP_N = 3
 SCORE_DECIMALS = 4
-# Keys that the videos of one word are spread over.
-WORD_SALTS = 16
+# A word is hot if it makes up more than one in so many of all title words, so
+# there are never more hot words than this.
+HOT_SHARE = 1000
 
 
 def title_word_rows(videos: DataFrame, stop_words: DataFrame | None, text: str = "title") -> DataFrame:
@@ -55,19 +56,18 @@ def tfidf_scores(videos: DataFrame, stop_words: DataFrame | None, text: str = "t
     """``(video_id, keyword, score)`` for every distinct word of every title.
 
     Document frequencies come from a map-side-combined ``groupBy(keyword)``.
-    A very common word is a hot key in the join of term counts to document
-    frequencies, so it is joined on word and salt: the videos of a word spread
-    over ``WORD_SALTS`` keys, and each frequency row is repeated for them.
+    Those of hot words, of which there are at most ``HOT_SHARE``, are broadcast,
+    so their titles stay where they are; only the others' are shuffled by word.
     N is a scalar subquery over the videos, not a cross join.
     """
     tf = term_counts(videos, stop_words, text)
     df = tf.groupBy("keyword").agg(F.count(F.lit(1)).alias("df"))
     n_videos = videos.select(F.count(F.lit(1)).cast("double")).scalar()
     idf = F.ln((F.lit(1.0) + n_videos) / (F.lit(1.0) + F.col("df").cast("double"))) + F.lit(1.0)
-    salts = F.explode(F.sequence(F.lit(0), F.lit(WORD_SALTS - 1)))
-    salt = F.pmod(F.xxhash64("video_id"), F.lit(WORD_SALTS)).cast("int")
-    salted = tf.withColumn("salt", salt).join(df.withColumn("salt", salts), ["keyword", "salt"])
-    return salted.select(
+    is_hot = F.col("df") * HOT_SHARE > df.agg(F.sum("df")).scalar()
+    hot = F.broadcast(df.filter(is_hot))
+    rare = tf.join(hot.select("keyword"), "keyword", "left_anti").join(df.filter(~is_hot), "keyword")
+    return tf.join(hot, "keyword").unionByName(rare).select(
         "video_id",
         "keyword",
         F.round(F.col("tf").cast("double") * idf, SCORE_DECIMALS).alias("score"),

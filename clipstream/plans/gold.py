@@ -20,7 +20,7 @@ from clipstream.schemas import HASHTAG_SCHEMA, KEYWORD_METRICS_SCHEMA, TRENDING_
 from clipstream.sources.tables import ensure_database, load_table
 
 
-def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
+def valid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.valid_rows(silver.bronze(spark, data_dir))
 
 
@@ -29,7 +29,7 @@ def _stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trending_rows(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return scoring.score_trends(_valid(spark, data_dir), as_of)
+    return scoring.score_trends(valid_rows(spark, data_dir), as_of)
 
 
 def _score_order():
@@ -39,7 +39,7 @@ def _score_order():
 def valid_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid silver table, overwritten and read back."""
     layout = fresh_layout(spark, "valid_videos")
-    return overwrite_and_read(spark, _valid(spark, data_dir), layout, "valid_silver_videos")
+    return overwrite_and_read(spark, valid_rows(spark, data_dir), layout, "valid_silver_videos")
 
 
 def trend_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def trend_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trend_scores_two_term(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alternative score 0.6 * velocity + 0.4 * engagement."""
-    return scoring.two_term_scores(_valid(spark, data_dir), DEFAULT_AS_OF)
+    return scoring.two_term_scores(valid_rows(spark, data_dir), DEFAULT_AS_OF)
 
 
 def top_trending_videos(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +136,7 @@ def trending_with_row_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct title words of each valid video, minus stop words."""
-    return K.keyword_candidates(_valid(spark, data_dir), _stop_words(spark, data_dir))
+    return K.keyword_candidates(valid_rows(spark, data_dir), _stop_words(spark, data_dir))
 
 
 def title_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,11 +149,11 @@ def title_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid title's three keywords by meaning: similarity of learnt word vectors."""
     encoder = E.WordVectorEncoder(title_word_vectors(spark, data_dir))
-    return E.embedding_keywords(_valid(spark, data_dir), _stop_words(spark, data_dir), lambda: encoder)
+    return E.embedding_keywords(valid_rows(spark, data_dir), _stop_words(spark, data_dir), lambda: encoder)
 
 
 def keyword_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return K.tfidf_keywords(_valid(spark, data_dir), _stop_words(spark, data_dir))
+    return K.tfidf_keywords(valid_rows(spark, data_dir), _stop_words(spark, data_dir))
 
 
 def tfidf_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,5 +224,5 @@ def refresh_gold(
 def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score, extract keywords, aggregate and tag; returns the hashtag table."""
     layout = fresh_layout(spark, "gold_refresh", database="video_analytics")
-    tables = refresh_gold(spark, _valid(spark, data_dir), _stop_words(spark, data_dir), layout)
+    tables = refresh_gold(spark, valid_rows(spark, data_dir), _stop_words(spark, data_dir), layout)
     return tables["gold_hashtags"]

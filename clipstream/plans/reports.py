@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from clipstream.functions.times import parse_utc_timestamp, utc_date, utc_wall_clock
 from clipstream.operators import feed as feed_ops
 from clipstream.operators import keywords as K
+from clipstream.operators import phrases, sketches, surges
 from clipstream.operators.clean import parse_messages
 from clipstream.plans import gold, silver
+from clipstream.plans.store import fresh_layout, overwrite_and_read
 from clipstream.schemas import EVENT_FIELDS
 from clipstream.sources.tables import load_table
 
@@ -107,6 +109,32 @@ def related_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def title_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two-word phrases that titles use more often than chance, with their videos' success."""
+    return phrases.title_phrases(gold.trending_rows(spark, data_dir), load_table(spark, data_dir, "stop_words"))
+
+
+def monthly_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 most frequent title words of each month of publication, from stored daily sketches."""
+    layout = fresh_layout(spark, "monthly_keywords")
+    videos = gold.valid_rows(spark, data_dir)
+    days = sketches.word_sketches(videos, load_table(spark, data_dir, "stop_words"))
+    days = overwrite_and_read(spark, days, layout, "daily_word_sketches")
+    return sketches.frequent_words(days, F.trunc("day", "month").alias("month"))
+
+
+def counter_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each day's distribution of views and likes lies from the day before."""
+    layout = fresh_layout(spark, "counter_drift")
+    days = sketches.counter_sketches(silver.clean_snapshots(spark, data_dir))
+    return sketches.drift(overwrite_and_read(spark, days, layout, "daily_counter_sketches"))
+
+
+def view_surges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each video gained the most views beyond its own average pace."""
+    return surges.view_surges(silver.clean_snapshots(spark, data_dir))
+
+
 def chart_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each niche's search chart changes from one poll to the next.
 

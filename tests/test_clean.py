@@ -26,6 +26,14 @@ def test_parse_messages_nulls_out_bad_payloads(spark):
     assert all(all(v is None for v in r) for r in rows)
 
 
+def test_parse_messages_notices_anything_after_the_event(spark):
+    # Made-up payloads: one event, then text that some parsers stop before.
+    event = '{"video_id": "v1"}'
+    tails = ["", " \n", " junk", ",{}] junk", ",0] junk", event, f",{event}", ",{\"video_id\":\"0\"}] junk"]
+    rows = clean.parse_messages(_messages(spark, [event + tail for tail in tails])).collect()
+    assert [r.video_id for r in rows] == ["v1", "v1", *[None] * 6]
+
+
 def test_parse_messages_keeps_fields_and_64_bit_counters(spark):
     values = [
         '{"video_id": "v1", "title": "caf\\u00e9 \\ud83d\\udd25", "views": 3000000000, "likes": 5, "extra": 1}',

@@ -31,6 +31,14 @@ def test_search_hits_positions_and_bad_bodies(spark):
     assert got == [(0, 1, "a"), (0, 3, "b"), (0, 4, "a")]
 
 
+def test_search_hits_notice_anything_after_the_body(spark):
+    # Made-up bodies: one response, then text that some parsers stop before.
+    body = _search_body("a")
+    tails = ["", "\n", " junk", ",0] junk", ",{}] junk", body, f",{body}", ',"0"] junk']
+    got = feed.search_hits(_responses(spark, [body + tail for tail in tails])).collect()
+    assert sorted(r.poll_id for r in got) == [0, 1]
+
+
 def _details_body(*items):
     return json.dumps({"items": list(items)})
 

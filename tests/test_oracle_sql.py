@@ -41,6 +41,8 @@ JOBS = {
     "publish_slots": reports.publish_slots,
     "related_hashtags": reports.related_hashtags,
     "chart_moves": reports.chart_moves,
+    "title_phrases": reports.title_phrases,
+    "view_surges": reports.view_surges,
     "search_hits": feed.search_hits,
     "flatten_details": feed.flatten_details,
     "details_for_hits": feed.details_for_hits,

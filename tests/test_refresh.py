@@ -1,3 +1,4 @@
+import json
 import os
 
 from pyspark.sql import functions as F
@@ -68,3 +69,26 @@ def test_recovery_wins_back_videos_with_a_later_good_snapshot(spark, tmp_path):
     assert recover() == ({("late", "recovered", "second", 5), ("never", "waiting", None, None)}, valid)
     # The next run finds the video in the valid table and adds nothing.
     assert recover() == ({("late", "valid", "second", 5), ("never", "waiting", None, None)}, valid)
+
+
+def test_recovered_videos_stay_over_refreshes(spark, tmp_path):
+    """Made-up messages: the first snapshot of one video has no title, a later one has."""
+    def land(*events):
+        rows = [(json.dumps({"video_id": v, "title": t, "published_at": "2024-01-01T00:00:00Z", "views": n, "likes": 1,
+                             "ingestion_time": f"2024-01-0{n} 00:00:00"}).encode(),) for v, t, n in events]
+        spark.createDataFrame(rows, "value binary").write.mode("append").parquet(topic.path)
+
+    layout = Layout(str(tmp_path / "lake"), database="recovery_test")
+    topic = FileTopic(str(tmp_path / "topic"))
+    config = RefreshConfig(layout=layout, as_of=DEFAULT_AS_OF, watermark=None)
+
+    def trend():
+        run_refresh(spark, config, topic, None)
+        return spark_rows(spark.read.table(layout.name("gold_trending_videos")))
+
+    land(("late", None, 1), ("fine", "ok", 1), ("never", None, 1))
+    assert [r[0] for r in trend()] == ["fine"]
+    land(("late", "now with title", 2), ("late", "later", 3))
+    first = trend()
+    assert [(r[0], r[1]) for r in first] == [("fine", "ok"), ("late", "now with title")]
+    assert trend() == first

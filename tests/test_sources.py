@@ -1,3 +1,6 @@
+import pytest
+from pyspark.sql import functions as F
+
 from clipstream.schemas import QUARANTINE_SCHEMA
 from clipstream.sources import tables
 from clipstream.sources.small import broadcast_if_small
@@ -24,6 +27,32 @@ def test_overwrite_replaces_contents(spark, tmp_path):
     assert tables.read_path(spark, path).count() == 2
 
 
+def test_a_failed_overwrite_leaves_the_old_table(spark, tmp_path):
+    path, name = str(tmp_path / "t"), "sources_test.switched"
+    tables.ensure_database(spark, "sources_test", str(tmp_path / "db"))
+    tables.overwrite_table(spark.range(5), path, name)
+    reader = tables.read_table(spark, name)
+    # Made up to fail at the last of many rows.
+    broken = spark.range(1000).select(
+        F.when(F.col("id") < 999, F.col("id")).otherwise(F.raise_error(F.lit("broken")).cast("bigint")).alias("id")
+    )
+    with pytest.raises(Exception, match="broken"):
+        tables.overwrite_table(broken, path, name)
+    assert tables.read_table(spark, name).count() == 5
+    tables.overwrite_table(spark.range(2), path, name)
+    assert tables.read_table(spark, name).count() == 2
+    # A reader keeps the version it started with.
+    assert reader.count() == 5
+    tables.overwrite_table(spark.range(3).withColumn("more", F.lit("x")), path, name)
+    assert tables.read_table(spark, name).columns == ["id", "more"]
+
+
+def test_a_stream_reads_the_named_table_only(spark, tmp_path):
+    for name in ("rows.parquet", "rows.parquet_old"):
+        spark.range(4).write.parquet(f"{tmp_path}/{name}")
+    assert spark.read.parquet(tables.stream_path(str(tmp_path), "rows.parquet")).count() == 4
+
+
 def test_empty_table_has_schema(spark, tmp_path):
     df = tables.table_or_empty(spark, str(tmp_path / "missing"), QUARANTINE_SCHEMA)
     assert df.count() == 0 and df.schema == QUARANTINE_SCHEMA

@@ -121,6 +121,19 @@ def test_no_watermark_key_set_does_not_depend_on_batching(spark, tmp_path):
     assert keys_one == keys_many == sorted({r[0] for r in rows})
 
 
+def test_dedup_against_the_table_keeps_no_state(spark, tmp_path):
+    layout = Layout(str(tmp_path / "lake"), database=None)
+    landing = str(tmp_path / "landing")
+    for run in range(5):
+        # Every run brings made-up new videos, old ones, and one that is in each row of a file.
+        rows = [_event(f"k{i}", "10:00:00") for i in range(4 * run, 4 * run + 8)] + [_event("hot", "10:00:00")] * 50
+        spark.createDataFrame(rows, EVENT_SCHEMA).write.mode("append").parquet(landing)
+        progress = refine_silver(spark, landing, layout, None)
+        assert not any(p["stateOperators"] for p in progress)
+        ids = [r.video_id for r in spark.read.parquet(layout.path(SILVER)).collect()]
+        assert sorted(ids) == sorted({"hot", *(f"k{i}" for i in range(4 * run + 8))})
+
+
 def test_tables_of_several_files_stream_whole(spark, tmp_path):
     folder = str(tmp_path / "tables")
     rows = [_event(f"k{i}", "10:00:00") for i in range(30)]
