@@ -10,7 +10,7 @@ from clipstream.llm.url_filter import url_parts
 
 # A line on more than this share of its host's pages is boilerplate.
 MAX_SHARE = 0.1
-# ... if it repeats at all: the lines of a single page are its own.
+# ... if it repeats at all: the lines of a single text are its own.
 MIN_REPEATS = 2
 
 _HIDDEN = r"(?is)<(?:script\b.*?</script\s*|style\b.*?</style\s*|!--.*?--)>"
@@ -33,47 +33,68 @@ def html_lines(html: Column) -> Column:
     )
 
 
+def _buckets(column: str) -> Column:
+    """Numbers dealt out by remainder, so that a lookup reads one short list.
+
+    There are as many lists as each is long, about; one empty list for NULL.
+    """
+    numbers = F.coalesce(column, F.array().cast("array<bigint>"))
+    count = F.greatest(F.lit(1), F.ceil(F.sqrt(F.size(numbers))).cast("int"))
+    return F.transform(
+        F.sequence(F.lit(0), count - 1), lambda i: F.filter(numbers, lambda n: F.pmod(n, count) == i)
+    )
+
+
 def drop_site_boilerplate(
     pages: DataFrame,
     max_share: float = MAX_SHARE,
     lines: Column | None = None,
 ) -> DataFrame:
-    """Removes lines that two or more and over ``max_share`` of a host's pages carry.
+    """Removes lines that two or more and over ``max_share`` of a host's texts carry.
 
     ``pages`` has page_id, ``host`` and ``lines``, or what the expression
-    ``lines`` needs, which is then worked out once to count and once to clean
-    each page, not for every join.  Returns page_id, host,
-    ``text`` (the remaining lines), ``n_lines`` and ``n_dropped``.  Each page
-    counts a line once.  Lines are compared by a 64-bit hash, so no line text
-    is shuffled.  A host's boilerplate is bounded by its lines per page over
-    ``max_share`` and joins the pages as one array; pages of a host with many
-    pages stay where they are.  NULL lines give an empty text; a host's only
-    page keeps every line.  Pages with the same id are treated one by one.
+    ``lines`` needs.  Returns page_id, host, ``text`` (the remaining lines),
+    ``n_lines`` and ``n_dropped``.  A text that a host serves as several pages
+    counts once, so copies don't make its lines boilerplate; a text counts a
+    line once.  NULL lines give an empty text; a host's only text keeps every
+    line.  Pages with the same id are treated one by one.
+
+    Lines are compared by a 64-bit hash, so no line text is shuffled.  A host's
+    boilerplate is bounded by its lines per text over ``max_share`` and joins
+    the pages as one value; pages of a host with many pages stay where they are.
     """
     lines = F.col("lines") if lines is None else lines
     hashed = F.array_distinct(F.transform(lines, lambda line: F.xxhash64(line)))
+    hashed = F.coalesce(hashed, F.array().cast("array<bigint>"))
     host = F.coalesce("host", F.lit(""))
     pages = pages.withColumn("host", host)
-    totals = pages.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
-    counts = (
-        pages.select("host", F.explode(hashed).alias("line"))
+    texts = pages.select("host", hashed.alias("hashed")).withColumn("text", F.xxhash64("hashed"))
+    texts = texts.dropDuplicates(["host", "text"])
+    # The NULL line stands for the text itself and counts the host's texts.
+    nothing = F.array(F.lit(None).cast("bigint"))
+    counts = stored(
+        texts.select("host", F.explode(F.concat("hashed", nothing)).alias("line"))
         .groupBy("host", "line")
         .agg(F.count(F.lit(1)).alias("n"))
+        .filter((F.col("n") >= MIN_REPEATS) | F.col("line").isNull())
     )
+    totals = counts.filter("line IS NULL").select("host", F.col("n").alias("texts"))
     common = (
-        counts.filter(F.col("n") >= MIN_REPEATS)
+        counts.filter("line IS NOT NULL")
         .join(totals, "host")
-        .filter(F.col("n") > max_share * F.col("pages"))
-        .groupBy("host", "pages")
+        .filter(F.col("n") > max_share * F.col("texts"))
+        .groupBy("host")
         .agg(F.collect_list("line").alias("boilerplate"))
     )
-    common = stored(
-        totals.join(common.drop("pages"), "host", "left").select(
-            "host", "pages", F.coalesce("boilerplate", F.array().cast("array<bigint>")).alias("boilerplate")
-        )
-    )
+    sizes = pages.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
+    common = stored(sizes.join(common, "host", "left").select("host", "pages", _buckets("boilerplate").alias("buckets")))
     joined = join_groups(pages, common, "host", "pages").withColumn("lines", lines)
-    kept = F.filter("lines", lambda line: ~F.array_contains("boilerplate", F.xxhash64(line)))
+
+    def is_boilerplate(line: Column) -> Column:
+        number = F.xxhash64(line)
+        return F.array_contains(F.get("buckets", F.pmod(number, F.size("buckets")).cast("int")), number)
+
+    kept = F.filter("lines", lambda line: ~is_boilerplate(line))
     return joined.withColumn("kept", kept).select(
         "page_id",
         "host",
