@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clipstream.functions.times import parse_utc_timestamp, utc_date, utc_wall_clock
 from clipstream.operators import feed as feed_ops
 from clipstream.operators import keywords as K
-from clipstream.operators import phrases, sketches, surges
+from clipstream.operators import phrases, sketches, surges, topics
 from clipstream.operators.clean import parse_messages
 from clipstream.plans import gold, silver
 from clipstream.plans.store import fresh_layout, overwrite_and_read
@@ -109,6 +109,17 @@ def related_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def hashtag_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of hashtags that share videos: each hashtag's topic and how large it is."""
+    closest = (F.col("rank") == 1).alias("first")
+    links = related_hashtags(spark, data_dir).select(
+        F.col("hashtag").alias("node"), F.col("related").alias("other"), F.col("videos").alias("weight"), closest
+    )
+    found = topics.find_topics(links)
+    sizes = found.groupBy("topic").agg(F.count(F.lit(1)).alias("size"))
+    return found.join(sizes, "topic").select(F.col("node").alias("hashtag"), "topic", "size")
+
+
 def title_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-word phrases that titles use more often than chance, with their videos' success."""
     return phrases.title_phrases(gold.trending_rows(spark, data_dir), load_table(spark, data_dir, "stop_words"))
