@@ -51,3 +51,7 @@ class RefreshConfig:
     # runs a single stage.
     dedup_salt_buckets: int | None = None
     top_n_keywords: int = 3
+    # Parts that the trend table is kept in by video, so that joins with it by
+    # video read it in place.  Worth it for large tables: each refresh writes
+    # this many files.  None keeps it as it comes.
+    trend_buckets: int | None = None

@@ -17,7 +17,7 @@ from clipstream.operators.word_vectors import train_word_vectors
 from clipstream.plans import silver
 from clipstream.plans.store import fresh_layout, overwrite_and_read
 from clipstream.schemas import HASHTAG_SCHEMA, KEYWORD_METRICS_SCHEMA, TRENDING_SCHEMA
-from clipstream.sources.tables import ensure_database, load_table
+from clipstream.sources.tables import Buckets, ensure_database, load_table
 
 
 def valid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,19 +195,21 @@ def refresh_gold(
     layout: Layout,
     as_of: str | dt.datetime = DEFAULT_AS_OF,
     top_n: int = K.TOP_N,
+    trend_buckets: int | None = None,
 ) -> dict[str, DataFrame]:
     """Rebuild the three gold tables from the valid table, with one ``as_of``.
 
     The trend table is written first and read back; keywords join the stored
     trend rows and hashtags derive from the stored keyword table, so no plan
     is computed twice.  Each table is replaced whole, so a rerun with the
-    same input and ``as_of`` leaves them unchanged.
+    same input and ``as_of`` leaves them unchanged.  In a layout with a database
+    the trend table can be kept in buckets by video.
     """
     if layout.database:
         ensure_database(spark, layout.database, layout.database_location)
     trending = overwrite_and_read(
         spark, scoring.score_trends(valid, as_of).select(*TRENDING_SCHEMA.fieldNames()),
-        layout, "gold_trending_videos",
+        layout, "gold_trending_videos", Buckets("video_id", trend_buckets) if trend_buckets else None,
     )
     top = K.tfidf_keywords(trending, stop_words, top_n)
     metrics = overwrite_and_read(

@@ -53,7 +53,9 @@ def run_refresh(
     silver = table_or_empty(spark, layout.path(SILVER), SILVER_SCHEMA, layout.fmt)
     bronze = table_or_empty(spark, layout.path(BRONZE), EVENT_SCHEMA, layout.fmt)
     validated = validate_silver_rows(spark, silver, layout, snapshots=clean_snapshots(bronze))
-    gold = refresh_gold(spark, validated["valid"], stop_words, layout, as_of, config.top_n_keywords)
+    gold = refresh_gold(
+        spark, validated["valid"], stop_words, layout, as_of, config.top_n_keywords, config.trend_buckets
+    )
     return {
         "bronze_progress": bronze_progress,
         "silver_progress": silver_progress,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clipstream.config import Layout
 from clipstream.session import fresh_work_dir
-from clipstream.sources.tables import overwrite_table
+from clipstream.sources.tables import Buckets, overwrite_table
 
 
 def fresh_layout(spark: SparkSession, job: str, database: str | None = None) -> Layout:
@@ -15,14 +15,14 @@ def fresh_layout(spark: SparkSession, job: str, database: str | None = None) ->
 
 
 def overwrite_and_read(
-    spark: SparkSession, df: DataFrame, layout: Layout, table: str
+    spark: SparkSession, df: DataFrame, layout: Layout, table: str, buckets: Buckets | None = None
 ) -> DataFrame:
     """Replace ``table`` with ``df`` and return the stored rows.
 
     Reading the stored table back also cuts the lineage: later steps start
     from files, not from a recomputation of the whole plan.
     """
-    overwrite_table(df, layout.path(table), layout.name(table), layout.fmt)
+    overwrite_table(df, layout.path(table), layout.name(table), layout.fmt, buckets)
     return read_stored(spark, layout, table)
 
 

@@ -7,6 +7,7 @@ as Delta can be passed where its connector is installed.
 from __future__ import annotations
 
 import uuid
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,22 @@ DEFAULT_FORMAT = "parquet"
 TRANSACTIONAL_FORMATS = ("delta", "iceberg")
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """A table kept in ``count`` parts by the hash of ``key``.
+
+    Joins and aggregations on the key then read it without a shuffle, if
+    ``count`` is at least the session's number of shuffle partitions.
+    """
+
+    key: str
+    count: int
+
+    @property
+    def clause(self) -> str:
+        return f"CLUSTERED BY (`{self.key}`) SORTED BY (`{self.key}`) INTO {self.count} BUCKETS"
+
+
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -64,7 +81,11 @@ def stream_path(path: str, file_name: str | None) -> str:
 
 
 def overwrite_table(
-    df: DataFrame, path: str, name: str | None = None, fmt: str = DEFAULT_FORMAT
+    df: DataFrame,
+    path: str,
+    name: str | None = None,
+    fmt: str = DEFAULT_FORMAT,
+    buckets: Buckets | None = None,
 ) -> None:
     """Replace a table's contents whole.
 
@@ -72,7 +93,8 @@ def overwrite_table(
     catalog entry is switched to it once it is complete.  Whoever reads by name
     finds the old rows or the new ones, even if the write fails halfway, and a
     running reader keeps the version it started with.  Replaced versions stay
-    until the storage's own lifecycle rules delete them.
+    until the storage's own lifecycle rules delete them.  Such a table can be
+    kept in ``buckets``.
 
     Without a name ``path`` itself is overwritten, which leaves no table if the
     write fails.
@@ -82,13 +104,28 @@ def overwrite_table(
     elif fmt in TRANSACTIONAL_FORMATS:
         df.write.format(fmt).mode("overwrite").option("path", path).saveAsTable(name)
     else:
-        version = f"{path.rstrip('/')}/version-{uuid.uuid4().hex}"
-        df.write.format(fmt).save(version)
         spark = df.sparkSession
-        if spark.catalog.tableExists(name) and spark.table(name).dtypes != df.dtypes:
-            # A location cannot change its columns with it.
+        number = uuid.uuid4().hex
+        version = f"{path.rstrip('/')}/version-{number}"
+        if buckets is None:
+            df.write.format(fmt).save(version)
+        else:
+            # Buckets can only be written through a table.
+            writing = f"{name.rstrip('`')}_{number}" + "`" * name.endswith("`")
+            register_table(spark, writing, version, df.schema, fmt, buckets)
+            df.repartition(buckets.count, buckets.key).write.insertInto(writing)
+            spark.sql(f"DROP TABLE {writing}")
+        if spark.catalog.tableExists(name) and _layout_of(spark, name) != (df.dtypes, buckets):
+            # A new location cannot bring other columns or buckets with it.
             spark.sql(f"DROP TABLE {name}")
-        register_table(spark, name, version, df.schema, fmt)
+        register_table(spark, name, version, df.schema, fmt, buckets)
+
+
+def _layout_of(spark: SparkSession, name: str) -> tuple[list[tuple[str, str]], Buckets | None]:
+    """A table's columns with their types, and its buckets."""
+    keys = [column.name for column in spark.catalog.listColumns(name) if column.isBucket]
+    facts = {row["col_name"]: row["data_type"] for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+    return spark.table(name).dtypes, Buckets(keys[0], int(facts["Num Buckets"])) if keys else None
 
 
 def append_rows(
@@ -128,6 +165,7 @@ def register_table(
     path: str,
     schema: T.StructType,
     fmt: str = DEFAULT_FORMAT,
+    buckets: Buckets | None = None,
 ) -> None:
     """Register a table folder under ``name`` with explicit columns.
 
@@ -135,7 +173,8 @@ def register_table(
     The cached file listing is refreshed so rows written by path are seen.
     """
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({ddl(schema)}) USING {fmt} LOCATION '{path}'"
+        f"CREATE TABLE IF NOT EXISTS {name} ({ddl(schema)}) USING {fmt} "
+        f"{buckets.clause if buckets else ''} LOCATION '{path}'"
     )
     # An existing registration may point at an older folder; re-point it.
     spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from clipstream.config import DEFAULT_AS_OF, Layout, RefreshConfig
 from clipstream.operators.clean import clean_snapshots, parse_messages, silver_dedup
+from clipstream.operators.keywords import join_keywords
 from clipstream.operators.quality import label_errors
+from clipstream.plans import gold
 from clipstream.plans.refresh import run_refresh
 from clipstream.plans.validate import VALID, recover_quarantined, validate_silver_rows
 from clipstream.sources.tables import load_table
@@ -92,3 +94,24 @@ def test_recovered_videos_stay_over_refreshes(spark, tmp_path):
     first = trend()
     assert [(r[0], r[1]) for r in first] == [("fine", "ok"), ("late", "now with title")]
     assert trend() == first
+
+
+def test_bucketed_trend_table_is_joined_in_place(spark, data_root, tmp_path):
+    data_dir = os.path.join(data_root, "sf0.001")
+    valid, stops = gold.valid_videos(spark, data_dir), load_table(spark, data_dir, "stop_words")
+    layouts = [Layout(str(tmp_path / name), database=f"buckets_{name}") for name in ("plain", "parts")]
+    plain = gold.refresh_gold(spark, valid, stops, layouts[0], DEFAULT_AS_OF)
+    for buckets in (8, 9, 8, None, 8):  # other numbers take over the same name
+        parts = gold.refresh_gold(spark, valid, stops, layouts[1], DEFAULT_AS_OF, trend_buckets=buckets)
+        for name, table in plain.items():
+            assert spark_rows(spark.read.table(layouts[1].name(name))) == spark_rows(table)
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        keywords = gold.keyword_rows(spark, data_dir).select("video_id", "keyword")
+        joined = {k: join_keywords(keywords, t["gold_trending_videos"]) for k, t in (("plain", plain), ("parts", parts))}
+        shuffles = {k: df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") for k, df in joined.items()}
+        assert shuffles["parts"] == shuffles["plain"] - 1
+        assert spark_rows(joined["plain"]) == spark_rows(joined["parts"])
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
