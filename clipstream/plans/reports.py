@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clipstream.functions.times import parse_utc_timestamp, utc_date, utc_wall_clock
 from clipstream.operators import feed as feed_ops
 from clipstream.operators import keywords as K
-from clipstream.operators import phrases, sketches, surges, topics
+from clipstream.operators import phrases, quality, sketches, surges, topics
 from clipstream.operators.clean import parse_messages
 from clipstream.plans import gold, silver
 from clipstream.plans.store import fresh_layout, overwrite_and_read
@@ -180,6 +182,35 @@ def chart_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.withColumn("move", move)
 
 
+def video_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which stages have each video, from search hit to trend table, and the last of them.
+
+    Every stage marks its videos with a bit; the bits are joined before the
+    shuffle, so a video with most of the snapshots weighs no more than others.
+    """
+    quarantined = load_table(spark, data_dir, "quarantine_store").select("video_id").unionByName(
+        quality.rejected_rows(silver.labelled_silver(spark, data_dir)).select("video_id")
+    )
+    stages = {
+        "searched": feed_ops.search_hits(load_table(spark, data_dir, "search_responses")),
+        "detailed": feed_ops.flatten_details(load_table(spark, data_dir, "details_responses")),
+        "delivered": parse_messages(load_table(spark, data_dir, "video_messages")),
+        "stored": silver.bronze(spark, data_dir),
+        "cleaned": silver.clean_snapshots(spark, data_dir),
+        "quarantined": quarantined,
+        "trending": gold.valid_rows(spark, data_dir),
+    }
+    marked = [rows.select("video_id", F.lit(1 << i).alias("bit")) for i, rows in enumerate(stages.values())]
+    seen = reduce(DataFrame.unionByName, marked).filter("video_id IS NOT NULL")
+    bits = seen.groupBy("video_id").agg(F.bit_or("bit").alias("bits"))
+    names = F.array(*map(F.lit, stages))
+    return bits.select(
+        "video_id",
+        *[(F.col("bits").bitwiseAND(1 << i) != 0).alias(name) for i, name in enumerate(stages)],
+        names[F.length(F.bin("bits")) - 1].alias("last_stage"),
+    )
+
+
 def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic partition: lost offsets, unreadable messages, repeated and late events.
 

@@ -30,8 +30,19 @@ def read_stored(spark: SparkSession, layout: Layout, table: str) -> DataFrame:
     """The current rows of a table that is replaced whole.
 
     By name where the layout has a database, since each version has a folder of
-    its own; else by path.
+    its own; else by path.  The session may remember an older version than the
+    catalog, so the name is looked up anew.
     """
     if layout.database:
+        spark.catalog.refreshTable(layout.name(table))
         return spark.read.table(layout.name(table))
     return spark.read.format(layout.fmt).load(layout.path(table))
+
+
+def is_stored(spark: SparkSession, layout: Layout, table: str) -> bool:
+    """Whether the layout's database has this table, written under the layout's root."""
+    name = layout.name(table)
+    if not spark.catalog.tableExists(name):
+        return False
+    facts = {row["col_name"]: row["data_type"] for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+    return layout.path(table) in facts["Location"]

@@ -43,6 +43,7 @@ JOBS = {
     "chart_moves": reports.chart_moves,
     "title_phrases": reports.title_phrases,
     "view_surges": reports.view_surges,
+    "video_trace": reports.video_trace,
     "search_hits": feed.search_hits,
     "flatten_details": feed.flatten_details,
     "details_for_hits": feed.details_for_hits,

@@ -1,11 +1,13 @@
 import datetime as dt
 import json
+import random
 
 from clipstream.config import Layout
 from clipstream.schemas import EVENT_SCHEMA, MESSAGE_SCHEMA, RESPONSE_SCHEMA
 from clipstream.sources.topic import FileTopic
 from clipstream.streaming.bronze import BRONZE, ingest_bronze
 from clipstream.streaming.feed import publish_feed
+from clipstream.streaming.latest import follow_topic
 from clipstream.streaming.runs import batch_summaries
 from clipstream.streaming.silver import SILVER, refine_silver
 
@@ -228,3 +230,29 @@ def test_late_row_report_lets_null_event_times_pass(spark):
     )
     got = {r.run: r for r in late_row_report(rows.withColumn("run", F.col("run"))).collect()}
     assert (got[2].late_rows, got[2].late_new_keys, got[2].new_keys, got[2].keys_in_state) == (2, 1, 1, 2)
+
+
+def test_live_trend_table_follows_the_latest_snapshot(spark, tmp_path):
+    """Made-up messages in three runs, late, repeated and faulty ones among them."""
+    def message(vid, title, views, day, published="2024-01-01T00:00:00Z"):
+        event = {"video_id": vid, "title": title, "published_at": published, "views": views, "likes": 1,
+                 "ingestion_time": day and f"2024-01-{day:02} 00:00:00"}
+        return (json.dumps(event).encode(),)
+
+    sent = [
+        message("grows", "old", 10, 2), message("grows", "new", 90, 9), message("grows", None, 99, 10),
+        message("late", "latest", 50, 8), message("late", "earlier", 70, 3), message("late", "no time", 80, None),
+        message("tie", "b", 5, 4), message("tie", "a", 5, 4), message("tie", "c", 4, 4),
+        message("bad", "x", -1, 5), message("bad", None, 5, 5), message("undated", "u", 1, None), (b"junk",), (None,),
+    ]
+    expected = [("grows", "new", 90), ("late", "latest", 50), ("tie", "a", 5), ("undated", "u", 1)]
+    for seed in range(2):
+        layout = Layout(str(tmp_path / f"lake{seed}"), database=f"live_test_{seed}")
+        topic = FileTopic(str(tmp_path / f"topic{seed}"))
+        order = random.Random(seed).sample(sent, len(sent))
+        for part in (order[:5], order[5:9], order[9:] + order[:3]):
+            spark.createDataFrame(part, "value binary").write.mode("append").parquet(topic.path)
+            trend = follow_topic(spark, topic, layout, "2024-02-01 00:00:00")
+        got = sorted(tuple(r) for r in trend.collect())
+        assert [(r[0], r[1], r[4]) for r in got] == expected
+        assert sorted(tuple(r) for r in follow_topic(spark, topic, layout, "2024-02-01 00:00:00").collect()) == got
