@@ -1,4 +1,4 @@
-"""Command line: ``python -m clipstream {refresh,publish,query} ...``."""
+"""Command line: ``python -m clipstream {run,refresh,publish,query} ...``."""
 
 from __future__ import annotations
 
@@ -37,14 +37,17 @@ def _topic_arguments(parser) -> None:
 
 
 def _refresh(args) -> None:
-    from clipstream.plans.refresh import run_refresh
+    from clipstream.plans.refresh import run_refresh, run_schedule
 
     spark = build_session("clipstream-refresh")
     layout = Layout(root=args.root, database=args.database, fmt=args.format)
     stops = spark.read.parquet(args.stop_words) if args.stop_words else None
     watermark = None if args.no_watermark else ("published_at", args.watermark_delay)
-    config = RefreshConfig(layout=layout, as_of=args.as_of, watermark=watermark)
-    out = run_refresh(spark, config, _topic(args), stops)
+    config = RefreshConfig(layout=layout, as_of=args.as_of, watermark=watermark, trend_buckets=args.trend_buckets)
+    if args.command == "run":
+        out = run_schedule(spark, config, args.search_dir, args.details_dir, _topic(args), stops)
+    else:
+        out = run_refresh(spark, config, _topic(args), stops)
     print(json.dumps({"bronze_batches": len(out["bronze_progress"]), "silver_batches": len(out["silver_progress"])}))
 
 
@@ -76,15 +79,20 @@ def main(argv=None) -> None:
     sub = parser.add_subparsers(dest="command", required=True)
 
     r = sub.add_parser("refresh", help="run one incremental refresh")
-    r.add_argument("--root", required=True)
-    r.add_argument("--database", default="video_analytics")
-    r.add_argument("--format", default="parquet")
-    _topic_arguments(r)
-    r.add_argument("--stop-words")
-    r.add_argument("--as-of", help="instant to score at; the current time by default")
-    r.add_argument("--watermark-delay", default="1 hour")
-    r.add_argument("--no-watermark", action="store_true")
-    r.set_defaults(func=_refresh)
+    whole = sub.add_parser("run", help="publish new videos from landed responses, then refresh")
+    whole.add_argument("--search-dir", required=True)
+    whole.add_argument("--details-dir", required=True)
+    for command in (r, whole):
+        command.add_argument("--root", required=True)
+        command.add_argument("--database", default="video_analytics")
+        command.add_argument("--format", default="parquet")
+        _topic_arguments(command)
+        command.add_argument("--stop-words")
+        command.add_argument("--as-of", help="instant to score at; the current time by default")
+        command.add_argument("--watermark-delay", default="1 hour")
+        command.add_argument("--no-watermark", action="store_true")
+        command.add_argument("--trend-buckets", type=int, help="keep the trend table in so many parts by video")
+        command.set_defaults(func=_refresh)
 
     p = sub.add_parser("publish", help="publish new videos from landed responses")
     p.add_argument("--root", required=True)
