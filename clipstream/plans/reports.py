@@ -7,16 +7,19 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clipstream.functions.times import parse_utc_timestamp, utc_date, utc_wall_clock
+from clipstream.functions.times import instant, parse_utc_timestamp, utc_date, utc_wall_clock
 from clipstream.operators import feed as feed_ops
 from clipstream.operators import keywords as K
-from clipstream.operators import phrases, quality, sketches, surges, topics
+from clipstream.operators import forecast, phrases, quality, sketches, surges, topics
 from clipstream.operators.clean import parse_messages
 from clipstream.plans import gold, silver
 from clipstream.plans.store import fresh_layout, overwrite_and_read
 from clipstream.schemas import EVENT_FIELDS
 from clipstream.sources.tables import load_table
 
+# The past instant that the shipped datasets are forecast from.
+FORECAST_CUT = "2026-11-24 00:00:00"
+
 
 def niche_share_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC ingestion day, each niche's share of snapshots and of distinct videos.
@@ -143,6 +146,29 @@ def counter_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.drift(overwrite_and_read(spark, days, layout, "daily_counter_sketches"))
 
 
+def view_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each video's views a week ahead, forecast at a past instant, beside what happened.
+
+    The model learns from snapshots before that instant only; it is stored, so
+    that later forecasts can load it.
+    """
+    cut = instant(FORECAST_CUT)
+    snapshots = silver.clean_snapshots(spark, data_dir).filter("ingestion_time IS NOT NULL")
+    states = forecast.daily_states(snapshots.filter(F.col("ingestion_time") < cut))
+    model = forecast.train_forecast(states)
+    if model is not None:
+        model.write().save(fresh_layout(spark, "view_forecast").path("view_forecast_model"))
+    outcome = snapshots.groupBy("video_id").agg(F.max(F.struct("ingestion_time", "views")).alias("last"))
+    outcome = outcome.filter(F.col("last.ingestion_time") >= cut).select(
+        "video_id", F.col("last.ingestion_time").alias("target_at"), F.col("last.views").alias("actual_views")
+    )
+    last = Window.partitionBy("video_id").orderBy(F.desc("at"))
+    known = states.withColumn("n", F.row_number().over(last)).filter("n = 1").drop("n").join(outcome, "video_id")
+    return forecast.forecast_views(known, model).select(
+        "video_id", F.col("at").alias("known_at"), F.col("views").alias("known_views"), "target_at", "actual_views", "forecast_views"
+    )
+
+
 def view_surges(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each video gained the most views beyond its own average pace."""
     return surges.view_surges(silver.clean_snapshots(spark, data_dir))
