@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from clipstream.functions.times import instant, parse_utc_timestamp, utc_date, utc_wall_clock
 from clipstream.operators import feed as feed_ops
-from clipstream.operators import keywords as K
 from clipstream.operators import forecast, phrases, quality, sketches, surges, topics
 from clipstream.operators.clean import parse_messages
 from clipstream.plans import gold, silver

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clipstream.config import Layout
 from clipstream.session import fresh_work_dir
-from clipstream.sources.tables import Buckets, overwrite_table
+from clipstream.sources.tables import Buckets, overwrite_table, table_facts
 
 
 def fresh_layout(spark: SparkSession, job: str, database: str | None = None) -> Layout:
@@ -42,7 +42,4 @@ def read_stored(spark: SparkSession, layout: Layout, table: str) -> DataFrame:
 def is_stored(spark: SparkSession, layout: Layout, table: str) -> bool:
     """Whether the layout's database has this table, written under the layout's root."""
     name = layout.name(table)
-    if not spark.catalog.tableExists(name):
-        return False
-    facts = {row["col_name"]: row["data_type"] for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
-    return layout.path(table) in facts["Location"]
+    return spark.catalog.tableExists(name) and layout.path(table) in table_facts(spark, name)["Location"]

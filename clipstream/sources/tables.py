@@ -121,11 +121,16 @@ def overwrite_table(
         register_table(spark, name, version, df.schema, fmt, buckets)
 
 
+def table_facts(spark: SparkSession, name: str) -> dict[str, str]:
+    """What the catalog knows of a table, such as its ``Location``."""
+    return {row["col_name"]: row["data_type"] for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+
+
 def _layout_of(spark: SparkSession, name: str) -> tuple[list[tuple[str, str]], Buckets | None]:
     """A table's columns with their types, and its buckets."""
     keys = [column.name for column in spark.catalog.listColumns(name) if column.isBucket]
-    facts = {row["col_name"]: row["data_type"] for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
-    return spark.table(name).dtypes, Buckets(keys[0], int(facts["Num Buckets"])) if keys else None
+    count = int(table_facts(spark, name)["Num Buckets"]) if keys else 0
+    return spark.table(name).dtypes, Buckets(keys[0], count) if keys else None
 
 
 def append_rows(
