@@ -117,6 +117,8 @@ def overwrite_table(
             spark.sql(f"DROP TABLE {writing}")
         if spark.catalog.tableExists(name) and _layout_of(spark, name) != (df.dtypes, buckets):
             # A new location cannot bring other columns or buckets with it.
+            if table_facts(spark, name)["Type"] != "EXTERNAL":
+                raise ValueError(f"{name} owns its files, which would go with its old columns")
             spark.sql(f"DROP TABLE {name}")
         register_table(spark, name, version, df.schema, fmt, buckets)
 

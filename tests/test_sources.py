@@ -45,6 +45,11 @@ def test_a_failed_overwrite_leaves_the_old_table(spark, tmp_path):
     assert reader.count() == 5
     tables.overwrite_table(spark.range(3).withColumn("more", F.lit("x")), path, name)
     assert tables.read_table(spark, name).columns == ["id", "more"]
+    # A table that owns its files is not dropped for other columns.
+    spark.range(4).write.mode("overwrite").saveAsTable("sources_test.owner")
+    with pytest.raises(ValueError, match="owns its files"):
+        tables.overwrite_table(spark.range(2).withColumn("more", F.lit("x")), path, "sources_test.owner")
+    assert tables.read_table(spark, "sources_test.owner").count() == 4
 
 
 def test_a_stream_reads_the_named_table_only(spark, tmp_path):
