@@ -26,10 +26,10 @@ from clipstream.config import RefreshConfig
 from clipstream.operators.clean import clean_snapshots
 from clipstream.plans.gold import refresh_gold
 from clipstream.plans.validate import validate_silver_rows
-from clipstream.schemas import EVENT_SCHEMA, SILVER_SCHEMA
+from clipstream.schemas import SILVER_SCHEMA
 from clipstream.sources.tables import ensure_database, table_or_empty
 from clipstream.sources.topic import Topic
-from clipstream.streaming.bronze import BRONZE, ingest_bronze
+from clipstream.streaming.bronze import BRONZE, ingest_bronze, read_bronze
 from clipstream.streaming.feed import publish_feed
 from clipstream.streaming.silver import SILVER, default_salt_buckets, refine_silver
 
@@ -51,8 +51,7 @@ def run_refresh(
         spark, layout.path(BRONZE), layout, config.watermark, salt_buckets=buckets
     )
     silver = table_or_empty(spark, layout.path(SILVER), SILVER_SCHEMA, layout.fmt)
-    bronze = table_or_empty(spark, layout.path(BRONZE), EVENT_SCHEMA, layout.fmt)
-    validated = validate_silver_rows(spark, silver, layout, snapshots=clean_snapshots(bronze))
+    validated = validate_silver_rows(spark, silver, layout, snapshots=clean_snapshots(read_bronze(spark, layout)))
     gold = refresh_gold(
         spark, validated["valid"], stop_words, layout, as_of, config.top_n_keywords, config.trend_buckets
     )

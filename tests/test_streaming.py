@@ -2,10 +2,14 @@ import datetime as dt
 import json
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
 from clipstream.config import Layout
 from clipstream.schemas import EVENT_SCHEMA, MESSAGE_SCHEMA, RESPONSE_SCHEMA
 from clipstream.sources.topic import FileTopic
-from clipstream.streaming.bronze import BRONZE, ingest_bronze
+from clipstream.streaming import bronze as bronze_table
+from clipstream.streaming.bronze import BRONZE, ingest_bronze, merge_bronze_files, read_bronze
 from clipstream.streaming.feed import publish_feed
 from clipstream.streaming.latest import follow_topic
 from clipstream.streaming.runs import batch_summaries
@@ -77,6 +81,50 @@ def test_bronze_resume_is_exactly_once(spark, tmp_path):
     assert bronze.select("title").distinct().count() == 100
 
 
+def test_merged_bronze_keeps_its_rows_and_streams(spark, tmp_path, monkeypatch):
+    layout = Layout(str(tmp_path / "lake"), database="merge_test")
+    topic = FileTopic(str(tmp_path / "topic"))
+
+    def runs(start, stop):
+        for at in range(start, stop, 10):
+            _messages(spark, at, at + 10, 0).repartition(4).write.mode("append").parquet(topic.path)
+            ingest_bronze(spark, topic, layout)
+
+    def titles():
+        rows = read_bronze(spark, layout)
+        assert rows.columns == EVENT_SCHEMA.names
+        return sorted(int(r.title[1:]) for r in rows.collect())
+
+    def files():
+        return {r[0] for r in read_bronze(spark, layout).select(F.input_file_name()).distinct().collect()}
+
+    def failing(*_):
+        raise OSError("lost the catalog")
+
+    spark.createDataFrame([], MESSAGE_SCHEMA).write.parquet(topic.path)
+    ingest_bronze(spark, topic, layout)
+    assert titles() == [] and not merge_bronze_files(spark, layout)
+    runs(0, 40)
+    refine_silver(spark, layout.path(BRONZE), layout, None)
+    small = files()
+    with monkeypatch.context() as patch:
+        patch.setattr(bronze_table, "_define_view", failing)
+        with pytest.raises(OSError):
+            merge_bronze_files(spark, layout)
+    assert titles() == list(range(40))
+    assert merge_bronze_files(spark, layout)
+    assert titles() == list(range(40))
+    # The three finished runs now lie in one file.
+    assert len(files() - small) == 1 and len(files()) < len(small) / 2
+    assert not merge_bronze_files(spark, layout)
+    runs(40, 60)
+    assert merge_bronze_files(spark, layout)
+    assert titles() == list(range(60))
+    progress = refine_silver(spark, layout.path(BRONZE), layout, None)
+    assert sum(p["numInputRows"] for p in progress) == 20
+    assert sorted(r.video_id for r in spark.read.parquet(layout.path(SILVER)).collect()) == [f"v{k}" for k in range(7)]
+
+
 def _body(items):
     return json.dumps({"items": items})
 
