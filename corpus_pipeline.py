@@ -33,8 +33,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents that hold passages of the benchmark."""
-    return decontamination.drop_contaminated(docs, load_table(spark, data_dir, "benchmark"))
+    """Drops documents that hold passages of the benchmark.
+
+    Texts are told apart by id and text, so two texts of one id are judged alone.
+    """
+    keyed = docs.withColumn("_given", F.col("doc_id")).withColumn("doc_id", F.xxhash64("doc_id", "text"))
+    clean = decontamination.drop_contaminated(keyed, load_table(spark, data_dir, "benchmark"))
+    return clean.withColumn("doc_id", F.col("_given")).select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -51,13 +56,21 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def place_in_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents with their shard and their slot in it.
 
-    Rows of the same id are copies: each copy gets a place of its own.
+    Rows that repeat an id, with the same text or another, each get a place of
+    their own.
     """
-    places = sharding.shard_documents(docs, SHARDS).select("doc_id", "shard", "slot")
-    docs = docs.drop("shard", "slot")
-    first = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    texts = docs.withColumn("_copy", first).filter("_copy = 1").drop("_copy")
-    return texts.join(places, "doc_id")
+    text = F.coalesce("text", F.lit(""))
+    # Numbers equal rows, so that each finds one place.
+    nth = F.row_number().over(Window.partitionBy("_id", "_text").orderBy("_text"))
+    places = sharding.shard_documents(docs, SHARDS).select(
+        F.xxhash64("doc_id").alias("_id"), F.struct("size", "text_crc32").alias("_text"), "shard", "slot"
+    )
+    texts = docs.drop("shard", "slot").withColumns({
+        "_id": F.xxhash64("doc_id"),
+        "_text": F.struct((F.octet_length(text) + 8).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32")),
+    })
+    keys = ["_id", "_text", "_nth"]
+    return texts.withColumn("_nth", nth).join(places.withColumn("_nth", nth), keys).drop(*keys)
 
 
 STAGES = [
