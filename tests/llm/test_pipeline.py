@@ -38,6 +38,22 @@ def test_pipeline_of_no_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, stored_tables(spark, tmp_path, [], [])).count() == 0
 
 
+def test_texts_of_one_id_are_judged_alone(spark, tmp_path):
+    rng = random.Random(5)
+    passage = prose(rng, 12)
+    texts = [prose(rng, 20), f"{prose(rng, 9)} {passage}", prose(rng, 20), prose(rng, 20), None]
+    ids = [1, 1, 1, None, 2]
+    folder = stored_tables(spark, tmp_path, list(zip(ids, texts, ["en"] * 5, ["s"] * 5, [1] * 5)), [("q", passage)])
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    clean = corpus_pipeline.drop_benchmark_passages(spark, docs, folder)
+    assert clean.columns == docs.columns
+    expected = Counter((i, t) for i, t in zip(ids, texts) if t != texts[1])
+    assert Counter((r.doc_id, r.text) for r in clean.collect()) == expected
+    placed = corpus_pipeline.place_in_shards(spark, docs.union(docs), folder).collect()
+    assert Counter((r.doc_id, r.text) for r in placed) == Counter([*zip(ids, texts)] * 2)
+    assert len({(r.shard, r.slot) for r in placed}) == 10
+
+
 @pytest.mark.parametrize("copies", [2, 5])
 def test_mix_takes_repeated_ids_twice_at_most(spark, copies):
     rng = random.Random(4)
