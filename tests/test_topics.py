@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from clipstream.operators import topics
 
 LINKS = "node string, other string, weight long, first boolean"
@@ -71,9 +73,27 @@ def test_topics_of_a_random_graph(spark):
     assert movable(rows, groups) <= 0.05 * len(groups)
 
 
+def test_size_estimates_do_not_grow_by_round(spark):
+    rng = random.Random(3)
+    pairs = {tuple(sorted(rng.sample([f"n{i:02}" for i in range(40)], 2))): 1 for _ in range(90)}
+    found = topics.find_topics(graph(spark, pairs)[1])
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().bit_length() < 200
+
+
 def test_chains_and_no_links(spark):
     chain = {(f"c{i:03}", f"c{i + 1:03}"): 1 for i in range(120)} | {("x", "y"): 1}
     rows, links = graph(spark, chain)
     merged = {r.node: r.topic for r in topics.merge_chains(links).collect()}
     assert merged == {r[0]: "x" if r[0] in "xy" else "c000" for r in rows}
     assert topics.find_topics(links.limit(0)).count() == 0
+
+
+def test_rounds_gather_no_table_on_the_driver(spark):
+    """Sides small enough to broadcast are joined in place all the same."""
+    rows, links = graph(spark, {(f"c{i:02}", f"c{i + 1:02}"): 1 for i in range(20)})
+    nodes = links.groupBy("node").agg(F.sum("weight").alias("degree")).withColumn("topic", F.substring("node", 1, 2))
+    moves = topics.best_moves(links.checkpoint(), nodes.checkpoint(), len(rows))
+    assert moves.count() == 21
+    moves.collect()
+    plan = moves._jdf.queryExecution().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
